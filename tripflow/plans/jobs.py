@@ -2,19 +2,33 @@
 
 These are the entry points a scheduler calls. Each builds its layers from the
 raw tables of ``root`` (``yellow_trips.parquet``, ``green_trips.parquet``,
-``taxi_zones.parquet`` ...), so its work grows with them. Jobs that must
-store something write below a fresh folder of the shared checkpoint root.
+``taxi_zones.parquet`` ...), so its work grows with them. Jobs that store
+something write below a fresh folder of the shared checkpoint root
+(``spark.checkpoint.dir``) and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.plans import analytics
+from tripflow.operators.dedupe import dedupe_trips as dedupe_op
+from tripflow.operators.enrich import with_zones
+from tripflow.operators.features import add_trip_features
+from tripflow.operators.validate import keep_valid
+from tripflow.plans import analytics, checks, landing, marts as marts_mod, reports
+from tripflow.plans import silver as silver_mod
 from tripflow.plans.context import TripLayers
-from tripflow.session import apply_job_conf
+from tripflow.plans.staging import publish_staging_view
+from tripflow.session import apply_job_conf, work_dir
+from tripflow.sources import tables
+from tripflow.sources.bronze import TRIP_KEY, typed_sources
+from tripflow.sources.silver_store import partition_counts, read_silver, register_silver_table
 
 DEFAULT_PERIOD = analytics.DEFAULT_PERIOD
+LINEAGE = ("taxi_type", "year", "month", *TRIP_KEY)
 
 
 def layers(spark: SparkSession, root: str) -> TripLayers:
@@ -22,7 +36,170 @@ def layers(spark: SparkSession, root: str) -> TripLayers:
     return TripLayers(spark, root)
 
 
-# --- analytical queries --------------------------------------------------------
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+# --- zone dimension and typed Bronze ---------------------------------------------
+
+def read_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The zone dimension with an integer key and the cleaning job's column names."""
+    return layers(spark, root).zones
+
+
+def typed_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow and green landed rows of every period, harmonized and typed."""
+    return typed_sources(layers(spark, root).raw_by_source)
+
+
+def dedupe_trips(spark: SparkSession, root: str) -> DataFrame:
+    """One row per raw trip key within each source and landing period, highest fare kept."""
+    return dedupe_op(typed_sources(layers(spark, root).raw_by_source))
+
+
+def quarantine_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each deduplicated trip with the first rule it fails; rejected rows go to a quarantine folder.
+
+    The labelled rows are written once, partitioned by outcome; the folder
+    ``outcome=quarantined`` holds every rejected row with its full payload and
+    reason. The result is read back from that write.
+    """
+    lay = layers(spark, root)
+    from tripflow.operators.validate import label_failures
+    labelled = label_failures(dedupe_op(typed_sources(lay.raw_by_source)))
+    outcome = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantined"))
+    path = work_dir(spark, "quarantine")
+    (labelled.withColumn("outcome", outcome)
+     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+    stored = spark.read.schema(labelled.schema).parquet(path)
+    return stored.select(*LINEAGE, "reason")
+
+
+def _kept_with_features(lay: TripLayers) -> DataFrame:
+    return add_trip_features(keep_valid(dedupe_op(typed_sources(lay.raw_by_source))))
+
+
+def trip_features(spark: SparkSession, root: str) -> DataFrame:
+    """Duration, hour, weekday, weekend, rush-hour and tip percentage of kept trips."""
+    return _kept_with_features(layers(spark, root)).select(
+        *LINEAGE, "trip_duration_mins", "pickup_hour", "pickup_day_of_week", "is_weekend",
+        "is_rush_hour", "tip_pct")
+
+
+def enrich_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Kept trips with pickup and dropoff borough and zone names."""
+    lay = layers(spark, root)
+    return with_zones(_kept_with_features(lay), lay.zones).select(
+        *LINEAGE, "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
+
+
+def clean_yellow(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of every landed yellow month."""
+    lay = layers(spark, root)
+    return silver_mod.clean_yellow(lay.yellow_raw, lay.zones)
+
+
+def clean_green(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of every landed green month."""
+    lay = layers(spark, root)
+    return silver_mod.clean_green(lay.green_raw, lay.zones)
+
+
+# --- writing Silver ----------------------------------------------------------------
+
+def build_silver(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
+    """Build and write one landing period's Silver; returns that period's stored rows."""
+    lay = layers(spark, root)
+    path = work_dir(spark, "silver")
+    silver_mod.build_silver(spark, lay.raw_by_source, lay.zones, period, path)
+    y, m = period
+    return read_silver(spark, path).filter((F.col("year") == y) & (F.col("month") == m))
+
+
+def backfill_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Build Silver for every landed month in one job; returns the stored table."""
+    lay = layers(spark, root)
+    path = work_dir(spark, "silver")
+    silver_mod.backfill_silver(spark, lay.raw_by_source, lay.zones, path)
+    return read_silver(spark, path)
+
+
+def row_audit(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
+    """Raw, kept and dropped rows per source of one period's Silver build."""
+    lay = layers(spark, root)
+    audit = silver_mod.build_silver(spark, lay.raw_by_source, lay.zones, period,
+                                    work_dir(spark, "silver"))
+    return audit.select("taxi_type", "raw_rows", "kept_rows", "dropped_rows")
+
+
+def register_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill Silver, register it as table ``trips`` and report its partitions."""
+    lay = layers(spark, root)
+    path = work_dir(spark, "silver")
+    silver_mod.backfill_silver(spark, lay.raw_by_source, lay.zones, path)
+    trips = register_silver_table(spark, "trips", path)
+    return partition_counts(trips)
+
+
+def preview_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Ten Silver rows for a quick look."""
+    return layers(spark, root).silver().limit(10)
+
+
+def drop_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows per source and period by outcome: kept, duplicate or first failing rule."""
+    return silver_mod.drop_reasons(layers(spark, root).raw_by_source)
+
+
+# --- staging and marts ---------------------------------------------------------------
+
+def stage_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Staging over every Silver row, published as the view ``stg_trips``."""
+    return publish_staging_view(layers(spark, root).staging())
+
+
+def _published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    df = layers(spark, root).mart(name)
+    table = marts_mod.MART_TABLES[name]
+    return marts_mod.publish_mart(df, table, f"{work_dir(spark, 'gold')}/{table}")
+
+
+def zone_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Demand mart, written as table ``mart_zone_hourly_demand``."""
+    return _published_mart(spark, root, "zone_hourly_demand")
+
+
+def fare_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Fare mart, written as table ``mart_fare_analysis``."""
+    return _published_mart(spark, root, "fare_analysis")
+
+
+def payment_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Payment mart, written as table ``mart_payment_trends``."""
+    return _published_mart(spark, root, "payment_trends")
+
+
+def borough_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Borough-pair mart, written as table ``mart_borough_comparison``."""
+    return _published_mart(spark, root, "borough_comparison")
+
+
+def publish_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and replace the four mart tables; their row counts."""
+    lay = layers(spark, root)
+    return marts_mod.publish_marts(spark, lay.staging(), work_dir(spark, "gold"))
+
+
+def refresh_mart_period(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
+    """Write all marts partitioned by month, then recompute and replace one period's rows."""
+    lay = layers(spark, root)
+    gold = work_dir(spark, "gold")
+    stg = lay.staging()
+    marts_mod.write_partitioned_marts(stg, gold)
+    return marts_mod.refresh_mart_period(spark, stg, gold, period)
+
+
+# --- analytical queries ----------------------------------------------------------------
 
 def peak_demand_zones(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Top ten pickup zone-hours by trips for rush hours and off-peak in one month."""
@@ -59,19 +236,143 @@ def zone_fare_zscores(spark: SparkSession, root: str) -> DataFrame:
     return analytics.zone_fare_zscores(layers(spark, root).mart("fare_analysis"))
 
 
-# --- marts ---------------------------------------------------------------------
+ANALYTICS_QUERIES = ("peak_demand_zones", "fare_anomalies", "borough_revenue_matrix",
+                     "tip_behaviour", "payment_method_shift")
 
-def zone_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
-    return layers(spark, root).mart("zone_hourly_demand")
 
+def analytics_results(lay: TripLayers, period=DEFAULT_PERIOD) -> dict[str, DataFrame]:
+    return {
+        "peak_demand_zones": analytics.peak_demand_zones(lay.mart("zone_hourly_demand"), period),
+        "fare_anomalies": analytics.fare_anomalies(lay.mart("fare_analysis"), period),
+        "borough_revenue_matrix": analytics.borough_revenue_matrix(
+            lay.mart("borough_comparison"), period),
+        "tip_behaviour": analytics.tip_behaviour(lay.mart("payment_trends"), period),
+        "payment_method_shift": analytics.payment_method_shift(lay.mart("payment_trends")),
+    }
 
-def fare_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return layers(spark, root).mart("fare_analysis")
 
+def export_analytics(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
+    """Write the five analytical results as header CSV folders; their row counts.
 
-def payment_trends(spark: SparkSession, root: str) -> DataFrame:
-    return layers(spark, root).mart("payment_trends")
+    Silver and the marts are written once first, so the five queries read the
+    stored marts instead of each rebuilding them from the raw tables.
+    """
+    from tripflow.sources.export import export_csv
 
+    lay = layers(spark, root)
+    base = work_dir(spark, "export")
+    lay.materialize(f"{base}/layers")
+    rows = []
+    for name, df in analytics_results(lay, period).items():
+        rows.append((name, export_csv(df, f"{base}/{name}")))
+    return spark.createDataFrame(rows, "query string, row_count bigint")
 
-def borough_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return layers(spark, root).mart("borough_comparison")
+
+# --- checks ------------------------------------------------------------------------------
+
+def staging_column_tests(spark: SparkSession, root: str) -> DataFrame:
+    return checks.staging_column_tests(layers(spark, root).staging())
+
+
+def _marts(lay: TripLayers) -> dict[str, DataFrame]:
+    return {name: lay.mart(name) for name in marts_mod.MART_BUILDERS}
+
+
+def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
+    return checks.mart_column_tests(_marts(layers(spark, root)))
+
+
+def min_fare_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.min_fare_violations(layers(spark, root).staging())
+
+
+def duration_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duration_violations(layers(spark, root).staging())
+
+
+def tip_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.tip_violations(layers(spark, root).staging())
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 27 checks, run after the marts are written (Silver and marts stored once)."""
+    lay = layers(spark, root)
+    lay.materialize(work_dir(spark, "quality"))
+    return checks.quality_report(lay.staging(), _marts(lay))
+
+
+def table_freshness(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Age of the newest staged pickup; ``as_of`` defaults to the current UTC wall-clock time."""
+    as_of = as_of or utc_now().replace(tzinfo=None)
+    return checks.table_freshness(layers(spark, root).staging(), as_of)
+
+
+def gold_totals(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
+    lay = layers(spark, root)
+    return checks.gold_totals(lay.mart("zone_hourly_demand"), lay.staging(), period)
+
+
+def payment_codes(spark: SparkSession, root: str) -> DataFrame:
+    return checks.payment_codes(layers(spark, root).staging())
+
+
+# --- landing -------------------------------------------------------------------------------
+
+def ingest_request_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The (year, month) each landing trigger event asks for."""
+    return landing.request_periods(layers(spark, root).raw(tables.INGEST_REQUESTS))
+
+
+def land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land yellow, green and fhv rows of every requested period; status per request and source."""
+    lay = layers(spark, root)
+    periods = landing.request_periods(lay.raw(tables.INGEST_REQUESTS))
+    sources = {"yellow": lay.yellow_raw, "green": lay.green_raw, "fhv": lay.fhv_raw}
+    return landing.land_bronze(spark, periods, sources, work_dir(spark, "bronze"))
+
+
+def bronze_object_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return landing.object_inventory(layers(spark, root).raw(tables.BRONZE_OBJECTS))
+
+
+def bronze_freshness(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Freshness of every listed period; ``as_of`` defaults to now (UTC)."""
+    return landing.bronze_freshness(spark, layers(spark, root).raw(tables.BRONZE_OBJECTS),
+                                    as_of or utc_now())
+
+
+# --- reports ---------------------------------------------------------------------------------
+
+def _staging_report(fn):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return fn(layers(spark, root).staging())
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+zone_pair_flows = _staging_report(reports.zone_pair_flows)
+top_routes_per_borough = _staging_report(reports.top_routes_per_borough)
+hourly_weekday_profile = _staging_report(reports.hourly_weekday_profile)
+monthly_kpis = _staging_report(reports.monthly_kpis)
+zone_revenue_rank = _staging_report(reports.zone_revenue_rank)
+rush_hour_share_by_zone = _staging_report(reports.rush_hour_share_by_zone)
+tipping_rate_by_hour = _staging_report(reports.tipping_rate_by_hour)
+avg_speed_by_borough_hour = _staging_report(reports.avg_speed_by_borough_hour)
+trip_duration_histogram = _staging_report(reports.trip_duration_histogram)
+approx_fare_quantiles = _staging_report(reports.approx_fare_quantiles)
+approx_route_count = _staging_report(reports.approx_route_count)
+
+
+def unmatched_zone_ids(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    return reports.unmatched_zone_ids(lay.raw_by_source, lay.raw(tables.ZONES).select(
+        F.col("LocationID").try_cast("int").alias("location_id")))
+
+
+def late_trip_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_trip_report(layers(spark, root).raw_by_source)
+
+
+def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_trip_report(layers(spark, root).raw_by_source)
