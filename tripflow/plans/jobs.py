@@ -376,3 +376,30 @@ def late_trip_report(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_trip_report(layers(spark, root).raw_by_source)
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def _stream_over_tables(spark: SparkSession, root: str):
+    from tripflow.streaming.silver_stream import StreamPaths, StreamSource, start_silver_stream
+
+    lay = layers(spark, root)
+    base = work_dir(spark, "stream")
+    paths = StreamPaths(silver=f"{base}/silver", counts=f"{base}/hourly_counts",
+                        landed=f"{base}/landed", checkpoint=f"{base}/checkpoint")
+    sources = [StreamSource("yellow", root, lay.yellow_raw.schema, f"{tables.YELLOW}.parquet"),
+               StreamSource("green", root, lay.green_raw.schema, f"{tables.GREEN}.parquet")]
+    start_silver_stream(spark, sources, lay.zones, paths).awaitTermination()
+    return paths
+
+
+def stream_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver maintained by the file stream over the landed trip tables, read after it drains."""
+    return read_silver(spark, _stream_over_tables(spark, root).silver)
+
+
+def stream_zone_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pickup counts maintained alongside the streamed Silver."""
+    from tripflow.streaming.silver_stream import read_counts
+
+    return read_counts(spark, _stream_over_tables(spark, root))

@@ -73,7 +73,7 @@ def land_bronze(spark: SparkSession, periods: DataFrame, sources: dict[str, Data
     counts = []
     for source, raw in sources.items():
         rows = raw.filter(period_filter(wanted)) if wanted else raw.limit(0)
-        obs = Observation(f"land_{source}")
+        obs = Observation()
         metrics = [F.count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"{i}")
                    for i, (y, m) in enumerate(wanted)]
         if metrics:

@@ -131,35 +131,42 @@ def write_silver(spark: SparkSession, raw_by_source: dict[str, DataFrame], zones
                  periods: Sequence[Period], path: str) -> DataFrame:
     """Build Silver for ``periods`` in one job and replace exactly their partitions.
 
-    Written as Parquet partitioned by year, month, taxi_type with dynamic
-    partition overwrite, so partitions of other periods stay as they were.
-    A (period, source) that keeps no rows would leave an older partition in
-    place under dynamic overwrite; those are replaced with an empty write.
-    The raw and kept counts per (period, source) are collected as observed
-    metrics of the same job and returned as the row audit.
+    Fails before writing anything when a period lacks rows of a source.
+    Returns the row audit: raw, kept and dropped rows per (period, source).
     """
     periods = sorted(set(periods))
     check_sources_present(raw_by_source, periods)
-    sources = list(raw_by_source)
-    combos = [(y, m, s) for (y, m) in periods for s in sources]
+    combos = [(y, m, s) for (y, m) in periods for s in raw_by_source]
+    return write_typed_silver(spark, typed_sources(raw_by_source, periods), zones, combos, path)
+
+
+def write_typed_silver(spark: SparkSession, typed: DataFrame, zones: DataFrame,
+                       partitions: Sequence[tuple[str, str, str]], path: str) -> DataFrame:
+    """Clean typed Bronze rows and replace the listed (year, month, taxi_type) partitions.
 
+    Written as Parquet partitioned by year, month, taxi_type with dynamic
+    partition overwrite, so partitions of other periods stay as they were; a
+    rebalance before the write splits a large month into evenly sized files.
+    A listed partition that keeps no rows would leave an older partition in
+    place under dynamic overwrite, so it is replaced with an empty write.
+    The raw and kept counts per partition are observed metrics of the same job.
+    """
     def counter(y: str, m: str, s: str, prefix: str):
         cond = (F.col("year") == y) & (F.col("month") == m) & (F.col("taxi_type") == s)
         return F.count_if(cond).alias(f"{prefix}|{y}|{m}|{s}")
 
-    raw_obs = Observation("silver_raw")
-    kept_obs = Observation("silver_kept")
-    typed = typed_sources(raw_by_source, periods)
-    typed = typed.observe(raw_obs, *[counter(y, m, s, "raw") for y, m, s in combos])
+    raw_obs = Observation()
+    kept_obs = Observation()
+    typed = typed.observe(raw_obs, *[counter(y, m, s, "raw") for y, m, s in partitions])
     silver = clean_typed(typed, zones)
-    silver = silver.observe(kept_obs, *[counter(y, m, s, "kept") for y, m, s in combos])
+    silver = silver.observe(kept_obs, *[counter(y, m, s, "kept") for y, m, s in partitions])
     (silver.hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
     raw_counts, kept_counts = raw_obs.get, kept_obs.get
     audit = []
-    for y, m, s in combos:
+    for y, m, s in partitions:
         raw_n = int(raw_counts.get(f"raw|{y}|{m}|{s}", 0))
         kept_n = int(kept_counts.get(f"kept|{y}|{m}|{s}", 0))
         audit.append((y, m, s, raw_n, kept_n, raw_n - kept_n))

@@ -13,7 +13,7 @@ def export_csv(df: DataFrame, path: str) -> int:
     months), so they are written as a single file, in the result's order.
     The row count is observed during the write itself.
     """
-    obs = Observation("export_rows")
+    obs = Observation()
     (df.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1)
      .write.mode("overwrite").option("header", True).csv(path))
     return int(obs.get.get("rows", 0))
