@@ -403,3 +403,19 @@ def stream_zone_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     from tripflow.streaming.silver_stream import read_counts
 
     return read_counts(spark, _stream_over_tables(spark, root))
+
+
+# --- the monthly run -------------------------------------------------------------------------
+
+def monthly_refresh(spark: SparkSession, root: str, period=DEFAULT_PERIOD,
+                    as_of: dt.datetime | None = None) -> DataFrame:
+    """Freshness, landing, Silver, staging, marts, checks and totals for one month.
+
+    ``as_of`` (the time the freshness check compares against) defaults to now.
+    """
+    from tripflow.plans.refresh import monthly_refresh as run
+
+    lay = layers(spark, root)
+    sources = {"yellow": lay.yellow_raw, "green": lay.green_raw, "fhv": lay.fhv_raw}
+    return run(spark, period, as_of or utc_now(), lay.raw(tables.BRONZE_OBJECTS), sources,
+               lay.raw(tables.ZONES), work_dir(spark, "monthly"))
