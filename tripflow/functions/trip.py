@@ -44,18 +44,33 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def epoch_seconds_ntz(ts: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 of a wall-clock timestamp, truncated toward the past.
+
+    Works on the wall-clock value itself: no session time zone is involved,
+    so a trip over a daylight-saving change keeps its length. Integer
+    arithmetic only (floor division of microseconds).
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), _c(ts))
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
+
+
 def duration_mins(pickup: Column | str, dropoff: Column | str) -> Column:
     """Minutes between two wall-clock times, each truncated to the second first.
 
     00:00:00.9 to 00:01:00.1 is one whole minute: the seconds are truncated
     before subtracting, as the epoch-second difference does.
     """
-    seconds = F.timestamp_diff(
-        "SECOND", F.date_trunc("second", _c(pickup)),
-        F.date_trunc("second", _c(dropoff)))
+    seconds = epoch_seconds_ntz(dropoff) - epoch_seconds_ntz(pickup)
     return seconds.cast("double") / F.lit(60.0)
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock timestamp truncated to its hour, still without time zone."""
+    c = _c(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def pickup_hour(ts: Column | str) -> Column:
     return F.hour(_c(ts))
 
@@ -120,15 +135,3 @@ def cashless_maturity(label: Column | str, share: Column | str) -> Column:
     return (F.when(card & (_c(share) > 70), F.lit(PREDOMINANTLY_CASHLESS))
             .when(card & (_c(share) > 50), F.lit(MAJORITY_CASHLESS))
             .otherwise(F.lit(CASH_HEAVY)))
-
-
-def month_start(year: Column | str, month: Column | str) -> Column:
-    """Midnight of the first day of a (year, month) given as text, as timestamp_ntz."""
-    return F.make_timestamp_ntz(
-        _c(year).try_cast("int"), _c(month).try_cast("int"), F.lit(1),
-        F.lit(0), F.lit(0), F.lit(0))
-
-
-def next_month_start(year: Column | str, month: Column | str) -> Column:
-    start = month_start(year, month)
-    return F.to_timestamp_ntz(F.add_months(F.to_date(start), 1))

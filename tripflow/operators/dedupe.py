@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tripflow.sources.bronze import TRIP_KEY, TYPED_COLUMNS
 
-GROUP_KEY = ("taxi_type", "year", "month", *TRIP_KEY)
+# The trip key leads the grouping so the sort-based aggregate compares on the
+# pickup timestamp prefix first; source and period complete the key.
+GROUP_KEY = (*TRIP_KEY, "taxi_type", "year", "month")
 
 # Payload in survivor order: fare first, then the others as tie-breakers.
 PAYLOAD = ("fare_amount", "tip_amount", "total_amount", "trip_distance",

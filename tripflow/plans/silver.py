@@ -102,46 +102,56 @@ def drop_reasons(raw_by_source: dict[str, DataFrame],
 # Writing Silver
 
 
-def check_sources_present(raw_by_source: dict[str, DataFrame], periods: Sequence[Period]) -> None:
-    """Fail clearly when a period has no landed rows of some source; nothing is written then.
+def landed_counts(raw_by_source: dict[str, DataFrame],
+                  periods: Sequence[Period] | None = None) -> dict[tuple[str, str, str], int]:
+    """Raw rows per (year, month, source), from one two-column aggregate per source.
 
-    Only the distinct landing periods of each source reach the driver, a
-    summary bounded by the number of months.
+    The result has one entry per landed period and source, a summary bounded
+    by the number of months, so it is collected to the driver.
     """
-    wanted = set(periods)
-    missing = []
+    out: dict[tuple[str, str, str], int] = {}
     for source, raw in raw_by_source.items():
-        present = {(r[0], r[1]) for r in
-                   raw.filter(period_filter(wanted)).select("year", "month").distinct().collect()}
-        for p in sorted(wanted - present):
-            missing.append(f"{source} {p[0]}-{p[1]}")
+        rows = raw.filter(period_filter(periods)) if periods is not None else raw
+        for r in rows.groupBy("year", "month").count().collect():
+            out[(r["year"], r["month"], source)] = int(r["count"])
+    return out
+
+
+def check_sources_present(counts: dict[tuple[str, str, str], int], sources: Sequence[str],
+                          periods: Sequence[Period]) -> None:
+    """Fail clearly when a period has no landed rows of some source; nothing is written then."""
+    missing = [f"{s} {y}-{m}" for (y, m) in sorted(set(periods)) for s in sources
+               if counts.get((y, m, s), 0) == 0]
     if missing:
         raise MissingSourceError("no landed rows for: " + ", ".join(missing))
 
 
 def all_landed_periods(raw_by_source: dict[str, DataFrame]) -> list[Period]:
     """Every distinct (year, month) landed in any of the sources, sorted."""
-    found: set[Period] = set()
-    for raw in raw_by_source.values():
-        found |= {(r[0], r[1]) for r in raw.select("year", "month").distinct().collect()}
-    return sorted(found)
+    return sorted({(y, m) for (y, m, _) in landed_counts(raw_by_source)})
 
 
 def write_silver(spark: SparkSession, raw_by_source: dict[str, DataFrame], zones: DataFrame,
-                 periods: Sequence[Period], path: str) -> DataFrame:
+                 periods: Sequence[Period], path: str,
+                 counts: dict[tuple[str, str, str], int] | None = None) -> DataFrame:
     """Build Silver for ``periods`` in one job and replace exactly their partitions.
 
     Fails before writing anything when a period lacks rows of a source.
     Returns the row audit: raw, kept and dropped rows per (period, source).
     """
     periods = sorted(set(periods))
-    check_sources_present(raw_by_source, periods)
+    if counts is None:
+        counts = landed_counts(raw_by_source, periods)
+    check_sources_present(counts, list(raw_by_source), periods)
     combos = [(y, m, s) for (y, m) in periods for s in raw_by_source]
-    return write_typed_silver(spark, typed_sources(raw_by_source, periods), zones, combos, path)
+    raw_rows = {c: counts.get(c, 0) for c in combos}
+    return write_typed_silver(spark, typed_sources(raw_by_source, periods), zones, combos, path,
+                              raw_rows)
 
 
 def write_typed_silver(spark: SparkSession, typed: DataFrame, zones: DataFrame,
-                       partitions: Sequence[tuple[str, str, str]], path: str) -> DataFrame:
+                       partitions: Sequence[tuple[str, str, str]], path: str,
+                       raw_rows: dict[tuple[str, str, str], int] | None = None) -> DataFrame:
     """Clean typed Bronze rows and replace the listed (year, month, taxi_type) partitions.
 
     Written as Parquet partitioned by year, month, taxi_type with dynamic
@@ -149,25 +159,30 @@ def write_typed_silver(spark: SparkSession, typed: DataFrame, zones: DataFrame,
     rebalance before the write splits a large month into evenly sized files.
     A listed partition that keeps no rows would leave an older partition in
     place under dynamic overwrite, so it is replaced with an empty write.
-    The raw and kept counts per partition are observed metrics of the same job.
+    Kept rows per partition are observed metrics of the write itself; raw
+    rows are counted in the same job unless ``raw_rows`` already has them.
     """
     def counter(y: str, m: str, s: str, prefix: str):
         cond = (F.col("year") == y) & (F.col("month") == m) & (F.col("taxi_type") == s)
         return F.count_if(cond).alias(f"{prefix}|{y}|{m}|{s}")
 
-    raw_obs = Observation()
+    raw_obs = None
+    if raw_rows is None:
+        raw_obs = Observation()
+        typed = typed.observe(raw_obs, *[counter(y, m, s, "raw") for y, m, s in partitions])
     kept_obs = Observation()
-    typed = typed.observe(raw_obs, *[counter(y, m, s, "raw") for y, m, s in partitions])
     silver = clean_typed(typed, zones)
     silver = silver.observe(kept_obs, *[counter(y, m, s, "kept") for y, m, s in partitions])
     (silver.hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
-    raw_counts, kept_counts = raw_obs.get, kept_obs.get
+    if raw_obs is not None:
+        raw_rows = {(y, m, s): int(raw_obs.get.get(f"raw|{y}|{m}|{s}", 0)) for y, m, s in partitions}
+    kept_counts = kept_obs.get
     audit = []
     for y, m, s in partitions:
-        raw_n = int(raw_counts.get(f"raw|{y}|{m}|{s}", 0))
+        raw_n = int(raw_rows.get((y, m, s), 0))
         kept_n = int(kept_counts.get(f"kept|{y}|{m}|{s}", 0))
         audit.append((y, m, s, raw_n, kept_n, raw_n - kept_n))
         if kept_n == 0:
@@ -202,15 +217,18 @@ def backfill_silver(spark: SparkSession, raw_by_source: dict[str, DataFrame], zo
     """
     from tripflow.sources.silver_store import completed_periods, record_completed
 
-    periods = sorted(set(periods)) if periods is not None else all_landed_periods(raw_by_source)
-    check_sources_present(raw_by_source, periods)
+    counts = landed_counts(raw_by_source)
+    if periods is None:
+        periods = sorted({(y, m) for (y, m, _) in counts})
+    periods = sorted(set(periods))
+    check_sources_present(counts, list(raw_by_source), periods)
     done = set(completed_periods(spark, progress_path)) if progress_path else set()
     todo = [p for p in periods if p not in done]
     size = periods_per_job or max(len(todo), 1)
     audits = []
     for i in range(0, len(todo), size):
         group = todo[i:i + size]
-        audits.append(write_silver(spark, raw_by_source, zones, group, path))
+        audits.append(write_silver(spark, raw_by_source, zones, group, path, counts))
         if progress_path:
             record_completed(spark, progress_path, group)
     if not audits:

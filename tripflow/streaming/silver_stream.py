@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.rounding import r2
+from tripflow.functions.trip import hour_start
 from tripflow.plans.silver import write_typed_silver
 from tripflow.sources.bronze import typed_bronze
 from tripflow.sources.silver_store import read_silver
@@ -88,7 +89,7 @@ def _landed(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def hourly_counts(silver: DataFrame) -> DataFrame:
     """Trips and fare total per (taxi_type, pickup zone, clock hour of pickup)."""
-    return (silver.withColumn("window_start", F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz"))
+    return (silver.withColumn("window_start", hour_start("pickup_datetime"))
             .groupBy("taxi_type", "PULocationID", "window_start", "year", "month")
             .agg(F.count(F.lit(1)).alias("trips"), r2(F.sum("fare_amount")).alias("total_fare")))
 
