@@ -65,14 +65,23 @@ class TripLayers:
             return self._marts[name]
         return marts_mod.MART_BUILDERS[name](self.staging())
 
-    def materialize(self, root: str) -> None:
-        """Write Silver and the four marts below ``root`` and read them back from there."""
+    def materialize_silver(self, root: str) -> None:
+        """Write Silver below ``root`` once and read every later layer from the stored table.
+
+        Jobs that build several marts or checks from staging then scan the
+        stored Silver instead of re-running the cleaning chain per output.
+        """
+        from tripflow.plans.silver import PARTITION_COLUMNS
         from tripflow.sources.silver_store import read_silver
 
         silver_path = f"{root}/silver"
-        self.silver().write.mode("overwrite").partitionBy("year", "month", "taxi_type").parquet(
-            silver_path)
+        (self.silver().hint("rebalance", *PARTITION_COLUMNS)
+         .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(silver_path))
         self._silver = read_silver(self.spark, silver_path)
+
+    def materialize(self, root: str) -> None:
+        """Write Silver and the four marts below ``root`` and read them back from there."""
+        self.materialize_silver(root)
         stg = self.staging()
         built = {}
         for name, build in marts_mod.MART_BUILDERS.items():

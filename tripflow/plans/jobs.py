@@ -187,13 +187,16 @@ def borough_comparison(spark: SparkSession, root: str) -> DataFrame:
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and replace the four mart tables; their row counts."""
     lay = layers(spark, root)
-    return marts_mod.publish_marts(spark, lay.staging(), work_dir(spark, "gold"))
+    gold = work_dir(spark, "gold")
+    lay.materialize_silver(gold)
+    return marts_mod.publish_marts(spark, lay.staging(), gold)
 
 
 def refresh_mart_period(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
     """Write all marts partitioned by month, then recompute and replace one period's rows."""
     lay = layers(spark, root)
     gold = work_dir(spark, "gold")
+    lay.materialize_silver(gold)
     stg = lay.staging()
     marts_mod.write_partitioned_marts(stg, gold)
     return marts_mod.refresh_mart_period(spark, stg, gold, period)
@@ -279,7 +282,10 @@ def _marts(lay: TripLayers) -> dict[str, DataFrame]:
 
 
 def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
-    return checks.mart_column_tests(_marts(layers(spark, root)))
+    """The fourteen mart checks, over marts built from Silver stored once."""
+    lay = layers(spark, root)
+    lay.materialize_silver(work_dir(spark, "mart_checks"))
+    return checks.mart_column_tests(_marts(lay))
 
 
 def min_fare_violations(spark: SparkSession, root: str) -> DataFrame:
