@@ -113,6 +113,19 @@ def quality_report(stg: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     return staged.unionByName(mart_part)
 
 
+class QualityCheckError(RuntimeError):
+    """Raised by ``enforce`` when a data check fails."""
+
+
+def enforce(report: DataFrame) -> DataFrame:
+    """Fail the run when any check of ``report`` failed; otherwise return it."""
+    failing = [f"{r['model']}.{r['test_name']} ({r['failures']})"
+               for r in report.filter(F.col("status") == "fail").collect()]
+    if failing:
+        raise QualityCheckError("failing checks: " + ", ".join(failing))
+    return report
+
+
 def failed_checks(report: DataFrame) -> int:
     """Number of failing checks of a report (a 27-row summary)."""
     return report.filter(F.col("status") == "fail").count()

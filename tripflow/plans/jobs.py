@@ -300,11 +300,20 @@ def tip_violations(spark: SparkSession, root: str) -> DataFrame:
     return checks.tip_violations(layers(spark, root).staging())
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All 27 checks, run after the marts are written (Silver and marts stored once)."""
+def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """All 27 checks, run after the marts are written (Silver and marts stored once).
+
+    With ``fail_on_error`` the run raises once the report is complete and any
+    check failed, as a scheduled run should; by default the report is returned.
+    """
     lay = layers(spark, root)
     lay.materialize(work_dir(spark, "quality"))
-    return checks.quality_report(lay.staging(), _marts(lay))
+    report = checks.quality_report(lay.staging(), _marts(lay))
+    if fail_on_error:
+        stored = work_dir(spark, "quality_report")
+        report.write.mode("overwrite").parquet(stored)
+        return checks.enforce(spark.read.schema(report.schema).parquet(stored))
+    return report
 
 
 def table_freshness(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # The cleaning plans carry many predicates over aliased columns; inferring
+    # constraints from them costs more planning time than the not-null
+    # filters it would add save (filter pushdown itself is unaffected).
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
