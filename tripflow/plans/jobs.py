@@ -385,6 +385,11 @@ def unmatched_zone_ids(spark: SparkSession, root: str) -> DataFrame:
         F.col("LocationID").try_cast("int").alias("location_id")))
 
 
+def fhv_dispatch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire dispatches per month and base, with shared-ride and data-gap shares."""
+    return reports.fhv_dispatch_summary(layers(spark, root).fhv_raw)
+
+
 def late_trip_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.late_trip_report(layers(spark, root).raw_by_source)
 

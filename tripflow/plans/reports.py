@@ -207,3 +207,25 @@ def duplicate_trip_report(raw_by_source: dict[str, DataFrame]) -> DataFrame:
             F.col("conflicting_keys").cast("bigint"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def fhv_dispatch_summary(fhv: DataFrame) -> DataFrame:
+    """For-hire dispatches per landing month and dispatching base.
+
+    The for-hire source is landed but not cleaned; this summarizes it as
+    landed: dispatches, the share of shared rides, of dispatches without a
+    pickup zone and of dispatches credited to another (or no) affiliated
+    base, and the mean duration of dispatches with both times. One base holds
+    a large share of the rows; the grouping aggregates map-side first.
+    """
+    from tripflow.functions.trip import duration_mins
+
+    base = F.col("dispatching_base_num")
+    other_affiliate = F.col("Affiliated_base_number").isNull() | (F.col("Affiliated_base_number") != base)
+    duration = duration_mins("pickup_datetime", "dropOff_datetime")
+    return fhv.groupBy("year", "month", "dispatching_base_num").agg(
+        F.count(F.lit(1)).alias("dispatches"),
+        r2(pct_where(F.col("SR_Flag") == 1)).alias("shared_ride_pct"),
+        r2(pct_where(F.col("PUlocationID").isNull())).alias("missing_pickup_zone_pct"),
+        r2(pct_where(other_affiliate)).alias("other_affiliate_pct"),
+        r2(F.avg(duration)).alias("avg_duration_mins"))
