@@ -19,7 +19,7 @@ from tripflow.operators.enrich import with_zones
 from tripflow.operators.features import add_trip_features
 from tripflow.operators.validate import keep_valid, label_failures
 from tripflow.sources.bronze import SOURCES, TRIP_KEY, typed_bronze, typed_sources
-from tripflow.sources.tables import Period, period_filter
+from tripflow.sources.tables import Period, period_filter, sql_text
 
 SILVER_COLUMNS = (
     "taxi_type", "pickup_datetime", "dropoff_datetime", "trip_duration_mins", "trip_distance",
@@ -162,28 +162,35 @@ def write_typed_silver(spark: SparkSession, typed: DataFrame, zones: DataFrame,
     Kept rows per partition are observed metrics of the write itself; raw
     rows are counted in the same job unless ``raw_rows`` already has them.
     """
-    def counter(y: str, m: str, s: str, prefix: str):
-        cond = (F.col("year") == y) & (F.col("month") == m) & (F.col("taxi_type") == s)
-        return F.count_if(cond).alias(f"{prefix}|{y}|{m}|{s}")
+    def counters(prefix: str):
+        """One observed metric: a struct of per-partition row counts, built as one expression."""
+        fields = ", ".join(
+            f"'p{i}', count_if(year = {sql_text(y)} AND month = {sql_text(m)} "
+            f"AND taxi_type = {sql_text(s)})" for i, (y, m, s) in enumerate(partitions))
+        return F.expr(f"named_struct({fields})").alias(prefix)
 
     raw_obs = None
     if raw_rows is None:
         raw_obs = Observation()
-        typed = typed.observe(raw_obs, *[counter(y, m, s, "raw") for y, m, s in partitions])
+        typed = typed.observe(raw_obs, counters("raw"))
     kept_obs = Observation()
     silver = clean_typed(typed, zones)
-    silver = silver.observe(kept_obs, *[counter(y, m, s, "kept") for y, m, s in partitions])
+    silver = silver.observe(kept_obs, counters("kept"))
     (silver.hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
+    def observed(obs: Observation, prefix: str) -> list[int]:
+        got = obs.get[prefix]
+        return [int(got[f"p{i}"] or 0) for i in range(len(partitions))]
+
     if raw_obs is not None:
-        raw_rows = {(y, m, s): int(raw_obs.get.get(f"raw|{y}|{m}|{s}", 0)) for y, m, s in partitions}
-    kept_counts = kept_obs.get
+        raw_rows = dict(zip(partitions, observed(raw_obs, "raw")))
+    kept_counts = dict(zip(partitions, observed(kept_obs, "kept")))
     audit = []
     for y, m, s in partitions:
         raw_n = int(raw_rows.get((y, m, s), 0))
-        kept_n = int(kept_counts.get(f"kept|{y}|{m}|{s}", 0))
+        kept_n = kept_counts[(y, m, s)]
         audit.append((y, m, s, raw_n, kept_n, raw_n - kept_n))
         if kept_n == 0:
             _replace_with_empty(spark, path, y, m, s)

@@ -27,19 +27,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def period_filter(periods: Iterable[Period], year: str = "year", month: str = "month") -> Column:
     """Exact text match of (year, month) against a list of periods.
 
     An OR of equalities on the two columns, which Parquet scans accept as a
-    pushed filter.
+    pushed filter. Built as one SQL expression, so a long list of months
+    costs one call into the JVM rather than several per month.
     """
-    cond = None
-    for y, m in periods:
-        one = (F.col(year) == F.lit(y)) & (F.col(month) == F.lit(m))
-        cond = one if cond is None else (cond | one)
-    if cond is None:
+    terms = [f"(`{year}` = {sql_text(y)} AND `{month}` = {sql_text(m)})" for y, m in periods]
+    if not terms:
         return F.lit(False)
-    return cond
+    return F.expr(" OR ".join(terms))
 
 
 def landed_periods(df: DataFrame) -> DataFrame:
