@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 from tripflow.operators.dedupe import dedupe_trips as dedupe_op
 from tripflow.operators.enrich import with_zones
 from tripflow.operators.features import add_trip_features
-from tripflow.operators.validate import keep_valid
+from tripflow.operators.validate import keep_valid, label_failures
 from tripflow.plans import analytics, checks, landing, marts as marts_mod, reports
 from tripflow.plans import silver as silver_mod
 from tripflow.plans.context import TripLayers
+from tripflow.plans.refresh import monthly_refresh as run_monthly_refresh
 from tripflow.plans.staging import publish_staging_view
 from tripflow.session import apply_job_conf, work_dir
 from tripflow.sources import tables
 from tripflow.sources.bronze import TRIP_KEY, typed_sources
+from tripflow.sources.export import export_csv
 from tripflow.sources.silver_store import partition_counts, read_silver, register_silver_table
+from tripflow.streaming.silver_stream import (StreamPaths, StreamSource, read_counts,
+                                              start_silver_stream)
 
 DEFAULT_PERIOD = analytics.DEFAULT_PERIOD
 LINEAGE = ("taxi_type", "year", "month", *TRIP_KEY)
@@ -65,7 +69,6 @@ def quarantine_trips(spark: SparkSession, root: str) -> DataFrame:
     reason. The result is read back from that write.
     """
     lay = layers(spark, root)
-    from tripflow.operators.validate import label_failures
     labelled = label_failures(dedupe_op(typed_sources(lay.raw_by_source)))
     outcome = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantined"))
     path = work_dir(spark, "quarantine")
@@ -260,8 +263,6 @@ def export_analytics(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> D
     Silver and the marts are written once first, so the five queries read the
     stored marts instead of each rebuilding them from the raw tables.
     """
-    from tripflow.sources.export import export_csv
-
     lay = layers(spark, root)
     base = work_dir(spark, "export")
     lay.materialize(f"{base}/layers")
@@ -401,8 +402,6 @@ def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------------------------
 
 def _stream_over_tables(spark: SparkSession, root: str):
-    from tripflow.streaming.silver_stream import StreamPaths, StreamSource, start_silver_stream
-
     lay = layers(spark, root)
     base = work_dir(spark, "stream")
     paths = StreamPaths(silver=f"{base}/silver", counts=f"{base}/hourly_counts",
@@ -420,8 +419,6 @@ def stream_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_zone_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly pickup counts maintained alongside the streamed Silver."""
-    from tripflow.streaming.silver_stream import read_counts
-
     return read_counts(spark, _stream_over_tables(spark, root))
 
 
@@ -433,9 +430,7 @@ def monthly_refresh(spark: SparkSession, root: str, period=DEFAULT_PERIOD,
 
     ``as_of`` (the time the freshness check compares against) defaults to now.
     """
-    from tripflow.plans.refresh import monthly_refresh as run
-
     lay = layers(spark, root)
     sources = {"yellow": lay.yellow_raw, "green": lay.green_raw, "fhv": lay.fhv_raw}
-    return run(spark, period, as_of or utc_now(), lay.raw(tables.BRONZE_OBJECTS), sources,
+    return run_monthly_refresh(spark, period, as_of or utc_now(), lay.raw(tables.BRONZE_OBJECTS), sources,
                lay.raw(tables.ZONES), work_dir(spark, "monthly"))
