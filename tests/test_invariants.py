@@ -67,3 +67,22 @@ def test_hot_key_collapses_to_one_survivor(spark):
     assert out.count() == 2001
     survivor = out.filter(F.col("DOLocationID") == 101).collect()
     assert len(survivor) == 1 and survivor[0]["fare_amount"] == 11.5
+
+
+def test_duplicate_report_tells_nulls_apart(spark):
+    from tripflow.plans.reports import duplicate_trip_report
+
+    p = dt.datetime(2026, 1, 3, 10, 0)
+    d = p + dt.timedelta(minutes=5)
+    schema = ("tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID int, "
+              "DOLocationID int, fare_amount double, tip_amount double, year string, month string")
+    rows = [
+        (p, d, 1, 2, 10.0, None, "2026", "01"), (p, d, 1, 2, None, 10.0, "2026", "01"),  # conflict via NULLs
+        (p, d, 1, 3, 9.0, 1.0, "2026", "01"), (p, d, 1, 3, 9.0, 1.0, "2026", "01"),      # exact copies
+        (p, d, 1, 4, 9.0, 1.0, "2026", "01"),                                             # single
+        (None, d, 1, 5, 9.0, 1.0, "2026", "01"), (None, d, 1, 5, 9.5, 1.0, "2026", "01"),  # NULL key, conflict
+    ]
+    raw = spark.createDataFrame(rows, schema)
+    r = duplicate_trip_report({"yellow": raw}).collect()[0]
+    assert (r["total_rows"], r["distinct_keys"], r["repeated_keys"], r["extra_rows"],
+            r["conflicting_keys"]) == (7, 4, 3, 3, 2)

@@ -181,25 +181,46 @@ def late_trip_report(raw_by_source: dict[str, DataFrame]) -> DataFrame:
                  F.max("pickup_datetime").alias("max_pickup")))
 
 
+def row_fingerprints(df: DataFrame) -> list[F.Column]:
+    """Two independent hashes of a whole row, each with a bitmap of its NULL columns.
+
+    Spark's row hashes skip NULL fields, so (1, NULL) and (NULL, 1) would hash
+    alike; folding in the NULL bitmap keeps such rows apart. Two copies of a
+    row always share both fingerprints; two different rows share both only by
+    a 64-bit and a 32-bit collision at once.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    nulls = None
+    for i, c in enumerate(cols):
+        bit = F.when(c.isNull(), F.lit(1 << i if i < 62 else 0)).otherwise(F.lit(0)).cast("long")
+        nulls = bit if nulls is None else nulls + bit
+    return [F.xxhash64(nulls, *cols), F.hash(nulls, *cols)]
+
+
 def duplicate_trip_report(raw_by_source: dict[str, DataFrame]) -> DataFrame:
     """Per source and landing month: rows, distinct keys, repeated keys and conflicting keys.
 
-    Rows are first collapsed to distinct whole rows (hash of every column
-    plus the row itself as grouping key, so a hot key collapses map-side),
-    then counted per trip key: a key with several distinct whole rows conflicts.
+    Each trip key is reduced to its row count and the min and max of two
+    whole-row fingerprints; a key whose copies are not all identical has
+    min != max. These are fixed-width aggregates, partially aggregated before
+    the shuffle, so only one small record per key and map task is shuffled,
+    however many copies a key has.
     """
     out = None
     for source, raw in raw_by_source.items():
         s = SOURCES[source]
         key = ["year", "month", s.pickup_col, s.dropoff_col, "PULocationID", "DOLocationID"]
-        whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-        per_key = whole.groupBy(*key).agg(
-            F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("variants"))
+        h64, h32 = row_fingerprints(raw)
+        per_key = raw.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min(h64).alias("h64_min"), F.max(h64).alias("h64_max"),
+            F.min(h32).alias("h32_min"), F.max(h32).alias("h32_max"))
+        conflicting = (F.col("h64_min") != F.col("h64_max")) | (F.col("h32_min") != F.col("h32_max"))
         summary = per_key.groupBy("year", "month").agg(
             F.sum("rows").cast("bigint").alias("total_rows"),
             F.count(F.lit(1)).alias("distinct_keys"),
             F.count_if(F.col("rows") >= 2).alias("repeated_keys"),
-            F.count_if(F.col("variants") >= 2).alias("conflicting_keys"))
+            F.count_if(conflicting).alias("conflicting_keys"))
         part = summary.select(
             F.lit(source).alias("source"), "year", "month", "total_rows", "distinct_keys",
             F.col("repeated_keys").cast("bigint"),
