@@ -96,3 +96,23 @@ def test_refresh_of_one_period_equals_full_rebuild(spark, lay, scratch):
         table = marts_mod.MART_TABLES[name]
         assert out[table]["period_rows"] == full.filter(in_p).count()
         assert out[table]["other_rows"] == full.filter(~in_p).count()
+
+
+def test_monthly_refresh_runs_every_stage(spark, sf001):
+    import datetime as dt
+
+    from tripflow.plans import jobs
+
+    objects = spark.read.parquet(f"{sf001}/bronze_objects.parquet")
+    newest = objects.filter(F.col("key").startswith("year=2025/month=03/")).agg(
+        F.max("last_modified")).collect()[0][0]
+    as_of = newest + dt.timedelta(hours=1)
+    out = {r["stage"]: (r["rows"], r["status"]) for r in
+           jobs.monthly_refresh(spark, sf001, ("2025", "03"), as_of).collect()}
+    assert list(out) == ["freshness", "landing", "silver", "staging", "marts", "quality", "gold_totals"]
+    lay = TripLayers(spark, sf001)
+    kept = silver_rows(lay.raw_by_source, lay.zones, [("2025", "03")]).count()
+    assert out["silver"] == (kept, "pass")
+    assert out["gold_totals"][1] == "pass"
+    stale = jobs.monthly_refresh(spark, sf001, ("2025", "03"), as_of + dt.timedelta(hours=30)).collect()
+    assert [(r["stage"], r["status"]) for r in stale] == [("freshness", "fail")]

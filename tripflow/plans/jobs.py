@@ -302,13 +302,13 @@ def tip_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
-    """All 27 checks, run after the marts are written (Silver and marts stored once).
+    """All 27 checks over staging and the four marts, built from Silver stored once.
 
     With ``fail_on_error`` the run raises once the report is complete and any
     check failed, as a scheduled run should; by default the report is returned.
     """
     lay = layers(spark, root)
-    lay.materialize(work_dir(spark, "quality"))
+    lay.materialize_silver(work_dir(spark, "quality"))
     report = checks.quality_report(lay.staging(), _marts(lay))
     if fail_on_error:
         stored = work_dir(spark, "quality_report")
