@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.sources.tables import Period, period_filter
+from tripflow.sources.tables import Period, period_filter, sql_text
 
 LANDING_SOURCES = ("yellow", "green", "fhv")
 
@@ -75,16 +75,27 @@ def land_bronze(spark: SparkSession, periods: DataFrame, sources: dict[str, Data
     for source, raw in sources.items():
         rows = raw.filter(period_filter(wanted)) if wanted else raw.limit(0)
         obs = Observation()
-        metrics = [F.count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"{i}")
-                   for i, (y, m) in enumerate(wanted)]
-        if metrics:
-            rows = rows.observe(obs, *metrics)
+        if wanted:
+            fields = ", ".join(f"'p{i}', count_if(year = {sql_text(y)} AND month = {sql_text(m)})"
+                               for i, (y, m) in enumerate(wanted))
+            rows = rows.observe(obs, F.expr(f"named_struct({fields})").alias("landed"))
         (rows.withColumn("source", F.lit(source))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month", "source").parquet(root))
-        got = obs.get if metrics else {}
-        for i, (y, m) in enumerate(wanted):
-            counts.append((source, y, m, int(got.get(str(i), 0))))
+        if not wanted:
+            continue
+        # observed metrics only tell which periods got rows (a recomputed stage
+        # may count twice); the counts are read back from the folders just replaced
+        seen = obs.get["landed"]
+        landed_periods = [p for i, p in enumerate(wanted) if int(seen[f"p{i}"] or 0) > 0]
+        if landed_periods:
+            stored = T.StructType(list(raw.schema.fields) + [T.StructField("source", T.StringType())])
+            back = (spark.read.schema(stored)
+                    .option("basePath", root).parquet(root)
+                    .filter((F.col("source") == source) & period_filter(landed_periods))
+                    .groupBy("year", "month").count().collect())
+            for r in back:
+                counts.append((source, r["year"], r["month"], int(r["count"])))
     landed = spark.createDataFrame(counts, "source string, year string, month string, n bigint")
     per_source = periods.select(
         "request_id", "req_year", "req_month",

@@ -151,7 +151,8 @@ def write_silver(spark: SparkSession, raw_by_source: dict[str, DataFrame], zones
 
 def write_typed_silver(spark: SparkSession, typed: DataFrame, zones: DataFrame,
                        partitions: Sequence[tuple[str, str, str]], path: str,
-                       raw_rows: dict[tuple[str, str, str], int] | None = None) -> DataFrame:
+                       raw_rows: dict[tuple[str, str, str], int] | None = None,
+                       with_audit: bool = True) -> DataFrame | None:
     """Clean typed Bronze rows and replace the listed (year, month, taxi_type) partitions.
 
     Written as Parquet partitioned by year, month, taxi_type with dynamic
@@ -159,41 +160,45 @@ def write_typed_silver(spark: SparkSession, typed: DataFrame, zones: DataFrame,
     rebalance before the write splits a large month into evenly sized files.
     A listed partition that keeps no rows would leave an older partition in
     place under dynamic overwrite, so it is replaced with an empty write.
-    Kept rows per partition are observed metrics of the write itself; raw
-    rows are counted in the same job unless ``raw_rows`` already has them.
+
+    Which partitions received rows is an observed metric of the write. Such
+    metrics may be counted twice when Spark recomputes a stage after losing
+    an executor, so they only decide "some rows or none"; the audit's kept
+    counts are read back from the partitions this write replaced.
     """
-    def counters(prefix: str):
-        """One observed metric: a struct of per-partition row counts, built as one expression."""
-        fields = ", ".join(
-            f"'p{i}', count_if(year = {sql_text(y)} AND month = {sql_text(m)} "
-            f"AND taxi_type = {sql_text(s)})" for i, (y, m, s) in enumerate(partitions))
-        return F.expr(f"named_struct({fields})").alias(prefix)
-
-    raw_obs = None
-    if raw_rows is None:
-        raw_obs = Observation()
-        typed = typed.observe(raw_obs, counters("raw"))
+    fields = ", ".join(
+        f"'p{i}', count_if(year = {sql_text(y)} AND month = {sql_text(m)} "
+        f"AND taxi_type = {sql_text(s)})" for i, (y, m, s) in enumerate(partitions))
     kept_obs = Observation()
-    silver = clean_typed(typed, zones)
-    silver = silver.observe(kept_obs, counters("kept"))
+    silver = clean_typed(typed, zones).observe(kept_obs, F.expr(f"named_struct({fields})").alias("kept"))
     (silver.hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
-    def observed(obs: Observation, prefix: str) -> list[int]:
-        got = obs.get[prefix]
-        return [int(got[f"p{i}"] or 0) for i in range(len(partitions))]
-
-    if raw_obs is not None:
-        raw_rows = dict(zip(partitions, observed(raw_obs, "raw")))
-    kept_counts = dict(zip(partitions, observed(kept_obs, "kept")))
+    seen = kept_obs.get["kept"]
+    written = [p for i, p in enumerate(partitions) if int(seen[f"p{i}"] or 0) > 0]
+    for y, m, s in partitions:
+        if (y, m, s) not in written:
+            _replace_with_empty(spark, path, y, m, s)
+    if not with_audit:
+        return None
+
+    from tripflow.sources.silver_store import read_silver
+    kept_counts: dict[tuple[str, str, str], int] = {}
+    if written:
+        stored = read_silver(spark, path).filter(F.expr(" OR ".join(
+            f"(year = {sql_text(y)} AND month = {sql_text(m)} AND taxi_type = {sql_text(s)})"
+            for y, m, s in written)))
+        for r in stored.groupBy("year", "month", "taxi_type").count().collect():
+            kept_counts[(r["year"], r["month"], r["taxi_type"])] = int(r["count"])
+    if raw_rows is None:
+        raw_rows = {(r["year"], r["month"], r["taxi_type"]): int(r["count"]) for r in
+                    typed.groupBy("year", "month", "taxi_type").count().collect()}
     audit = []
     for y, m, s in partitions:
         raw_n = int(raw_rows.get((y, m, s), 0))
-        kept_n = kept_counts[(y, m, s)]
+        kept_n = kept_counts.get((y, m, s), 0)
         audit.append((y, m, s, raw_n, kept_n, raw_n - kept_n))
-        if kept_n == 0:
-            _replace_with_empty(spark, path, y, m, s)
     return spark.createDataFrame(
         audit, "year string, month string, taxi_type string, raw_rows bigint, "
                "kept_rows bigint, dropped_rows bigint")

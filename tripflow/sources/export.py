@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def export_csv(df: DataFrame, path: str) -> int:
@@ -11,12 +10,10 @@ def export_csv(df: DataFrame, path: str) -> int:
 
     The analytical results are bounded by the dimensions (zones, boroughs,
     months), so they are written as a single file, in the result's order.
-    The row count is observed during the write itself.
+    The row count is read back from the written folder.
     """
-    obs = Observation()
-    (df.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
-    return int(obs.get.get("rows", 0))
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path).count()
 
 
 def read_csv_export(spark, path: str, schema) -> DataFrame:

@@ -107,7 +107,7 @@ def _process_batch(batch: DataFrame, epoch_id: int, zones: DataFrame, paths: Str
         one = (F.col("year") == y) & (F.col("month") == m) & (F.col("taxi_type") == s)
         cond = one if cond is None else cond | one
     typed = _landed(spark, paths).filter(cond)
-    write_typed_silver(spark, typed, zones, sorted(touched), paths.silver)
+    write_typed_silver(spark, typed, zones, sorted(touched), paths.silver, with_audit=False)
     silver = read_silver(spark, paths.silver).filter(cond)
     (hourly_counts(silver).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("taxi_type", "year", "month").parquet(paths.counts))
