@@ -187,12 +187,12 @@ def borough_comparison(spark: SparkSession, root: str) -> DataFrame:
     return _published_mart(spark, root, "borough_comparison")
 
 
-def publish_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild and replace the four mart tables; their row counts."""
+def publish_marts(spark: SparkSession, root: str, gold: str | None = None) -> DataFrame:
+    """Rebuild and replace the four mart tables (stored below ``gold``); their row counts."""
     lay = layers(spark, root)
-    gold = work_dir(spark, "gold")
-    lay.materialize_silver(gold)
-    return marts_mod.publish_marts(spark, lay.staging(), gold)
+    scratch = work_dir(spark, "gold")
+    lay.materialize_silver(scratch)
+    return marts_mod.publish_marts(spark, lay.staging(), gold.rstrip("/") if gold else scratch)
 
 
 def refresh_mart_period(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
@@ -257,15 +257,19 @@ def analytics_results(lay: TripLayers, period=DEFAULT_PERIOD) -> dict[str, DataF
     }
 
 
-def export_analytics(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
+def export_analytics(spark: SparkSession, root: str, period=DEFAULT_PERIOD,
+                     out: str | None = None) -> DataFrame:
     """Write the five analytical results as header CSV folders; their row counts.
 
-    Silver and the marts are written once first, so the five queries read the
-    stored marts instead of each rebuilding them from the raw tables.
+    Each result goes to ``{out}/{query}``, replacing an earlier export there;
+    ``out`` defaults to a fresh folder of the shared root. Silver and the marts
+    are written once first, so the five queries read the stored marts instead
+    of each rebuilding them from the raw tables.
     """
     lay = layers(spark, root)
-    base = work_dir(spark, "export")
-    lay.materialize(f"{base}/layers")
+    scratch = work_dir(spark, "export")
+    base = out.rstrip("/") if out else scratch
+    lay.materialize(f"{scratch}/layers")
     rows = []
     for name, df in analytics_results(lay, period).items():
         rows.append((name, export_csv(df, f"{base}/{name}")))
