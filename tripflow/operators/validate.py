@@ -70,12 +70,12 @@ def passes_all() -> Column:
 
 
 def keep_valid(deduped: DataFrame) -> DataFrame:
-    """Rows that pass every rule. Written as separate filters so the key-only ones
-    can be pushed below the dedup aggregate."""
-    out = deduped
-    for _, ok in rules():
-        out = out.filter(ok)
-    return out
+    """Rows that pass every rule.
+
+    One conjunctive filter: Catalyst splits it and pushes the conjuncts that
+    read only the trip key below the dedup aggregate.
+    """
+    return deduped.filter(passes_all())
 
 
 def label_failures(deduped: DataFrame) -> DataFrame:
