@@ -116,3 +116,14 @@ def test_monthly_refresh_runs_every_stage(spark, sf001):
     assert out["gold_totals"][1] == "pass"
     stale = jobs.monthly_refresh(spark, sf001, ("2025", "03"), as_of + dt.timedelta(hours=30)).collect()
     assert [(r["stage"], r["status"]) for r in stale] == [("freshness", "fail")]
+
+
+def test_partition_sizes_cover_every_partition(spark, sf001):
+    from tripflow.plans import jobs
+
+    out = jobs.silver_partition_sizes(spark, sf001).collect()
+    lay = TripLayers(spark, sf001)
+    expected = {(r["year"], r["month"], r["taxi_type"]): r["count"]
+                for r in lay.silver().groupBy("year", "month", "taxi_type").count().collect()}
+    assert {(r["year"], r["month"], r["taxi_type"]): r["rows"] for r in out} == expected
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in out)

@@ -27,7 +27,8 @@ from tripflow.session import apply_job_conf, work_dir
 from tripflow.sources import tables
 from tripflow.sources.bronze import TRIP_KEY, typed_sources
 from tripflow.sources.export import export_csv
-from tripflow.sources.silver_store import partition_counts, read_silver, register_silver_table
+from tripflow.sources.silver_store import (partition_counts, partition_file_sizes, read_silver,
+                                           register_silver_table)
 from tripflow.streaming.silver_stream import (StreamPaths, StreamSource, read_counts,
                                               start_silver_stream)
 
@@ -144,6 +145,20 @@ def register_silver(spark: SparkSession, root: str) -> DataFrame:
     return partition_counts(trips)
 
 
+def silver_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, files and bytes per Silver partition after a backfill, to watch file sizing."""
+    lay = layers(spark, root)
+    path = work_dir(spark, "silver")
+    silver_mod.backfill_silver(spark, lay.raw_by_source, lay.zones, path)
+    rows = partition_counts(read_silver(spark, path)).withColumnRenamed("trip_count", "rows")
+    sizes = partition_file_sizes(spark, path)
+    out = rows.join(sizes, ["year", "month", "taxi_type"], "left")
+    return out.select(
+        "year", "month", "taxi_type", "rows", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
+        F.round(F.col("bytes") / F.col("files") / F.lit(1024.0 * 1024.0), 3).alias("avg_file_mb"))
+
+
 def preview_silver(spark: SparkSession, root: str) -> DataFrame:
     """Ten Silver rows for a quick look."""
     return layers(spark, root).silver().limit(10)

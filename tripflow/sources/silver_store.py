@@ -94,3 +94,21 @@ def partition_counts(df: DataFrame) -> DataFrame:
     """Rows per (year, month, taxi_type) partition."""
     return (df.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("trip_count"))
             .select(*PARTITION_COLUMNS, "trip_count"))
+
+
+def partition_file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Files and bytes per (year, month, taxi_type) partition of a written Silver folder.
+
+    Lists the Parquet files with Spark's ``binaryFile`` source, selecting only
+    path and length so file contents are never read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(path).select("path", "length"))
+    pattern = r"/year=([^/]+)/month=([^/]+)/taxi_type=([^/]+)/[^/]+$"
+    parts = files.select(
+        F.regexp_extract("path", pattern, 1).alias("year"),
+        F.regexp_extract("path", pattern, 2).alias("month"),
+        F.regexp_extract("path", pattern, 3).alias("taxi_type"), "length")
+    return (parts.filter(F.col("year") != "")
+            .groupBy(*PARTITION_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")))
