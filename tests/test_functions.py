@@ -1,4 +1,4 @@
-"""Column expressions on rows built by the test, including odd values."""
+"""Column expressions on rows built by the test (made-up values), including odd ones."""
 
 import datetime as dt
 
