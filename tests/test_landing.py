@@ -79,3 +79,20 @@ def test_bronze_freshness_boundaries(spark):
            for r in landing.bronze_freshness(spark, objs, as_of, periods).collect()}
     assert got == {("2025", "01"): (1, "pass"), ("2025", "02"): (1, "fail"),
                    ("2025", "03"): (0, "fail"), ("2025", "04"): (1, "pass")}
+
+
+def test_landing_again_replaces_only_that_period(spark, sf001, scratch):
+    yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    root = f"{scratch}/bronze"
+    both = spark.createDataFrame([(1, "2025", "01"), (2, "2025", "02")],
+                                 "request_id bigint, req_year string, req_month string")
+    landing.land_bronze(spark, both, {"yellow": yellow}, root)
+    feb_before = landing.read_landed(spark, root, "yellow", ("2025", "02"), yellow.schema).count()
+    # the January file shrinks before it is landed again (made-up change for the test)
+    fewer = yellow.filter(F.col("fare_amount") > 10)
+    jan = spark.createDataFrame([(3, "2025", "01")], "request_id bigint, req_year string, req_month string")
+    status = landing.land_bronze(spark, jan, {"yellow": fewer}, root).collect()[0]
+    jan_fewer = fewer.filter((F.col("year") == "2025") & (F.col("month") == "01")).count()
+    assert status["landed_rows"] == jan_fewer
+    assert landing.read_landed(spark, root, "yellow", ("2025", "01"), yellow.schema).count() == jan_fewer
+    assert landing.read_landed(spark, root, "yellow", ("2025", "02"), yellow.schema).count() == feb_before

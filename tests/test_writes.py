@@ -127,3 +127,13 @@ def test_partition_sizes_cover_every_partition(spark, sf001):
                 for r in lay.silver().groupBy("year", "month", "taxi_type").count().collect()}
     assert {(r["year"], r["month"], r["taxi_type"]): r["rows"] for r in out} == expected
     assert all(r["files"] >= 1 and r["bytes"] > 0 for r in out)
+
+
+def test_publishing_a_mart_again_replaces_the_table(spark, lay, scratch):
+    stg = stage_trips(lay.silver())
+    full = marts_mod.fare_analysis(stg)
+    one_month = marts_mod.fare_analysis(stg.filter((F.col("year") == "2025") & (F.col("month") == "05")))
+    marts_mod.publish_mart(full, "mart_fare_analysis_test", f"{scratch}/a")
+    table = marts_mod.publish_mart(one_month, "mart_fare_analysis_test", f"{scratch}/b")
+    assert table.count() == one_month.count() < full.count()
+    assert spark.table("mart_fare_analysis_test").count() == one_month.count()
