@@ -294,6 +294,7 @@ def export_analytics(spark: SparkSession, root: str, period=DEFAULT_PERIOD,
 # --- checks ------------------------------------------------------------------------------
 
 def staging_column_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The ten column checks on staging, failing rows per check."""
     return checks.staging_column_tests(layers(spark, root).staging())
 
 
@@ -309,14 +310,17 @@ def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def min_fare_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows of yellow or green trips with a fare under three dollars."""
     return checks.min_fare_violations(layers(spark, root).staging())
 
 
 def duration_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows whose duration is under one minute or over four hours."""
     return checks.duration_violations(layers(spark, root).staging())
 
 
 def tip_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows with a negative tip percentage, which cleaning lets through."""
     return checks.tip_violations(layers(spark, root).staging())
 
 
@@ -343,11 +347,13 @@ def table_freshness(spark: SparkSession, root: str, as_of: dt.datetime | None =
 
 
 def gold_totals(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
+    """The demand mart's rows and trip total for a period, checked against staging rows."""
     lay = layers(spark, root)
     return checks.gold_totals(lay.mart("zone_hourly_demand"), lay.staging(), period)
 
 
 def payment_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Payment codes in staging with their label, trips and whether the code is accepted."""
     return checks.payment_codes(layers(spark, root).staging())
 
 
@@ -367,6 +373,7 @@ def land_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_object_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The landing-store listing parsed into period and source, with keys outside the layout flagged."""
     return landing.object_inventory(layers(spark, root).raw(tables.BRONZE_OBJECTS))
 
 
@@ -400,6 +407,7 @@ approx_route_count = _staging_report(reports.approx_route_count)
 
 
 def unmatched_zone_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Zone ids of landed trips missing from the dimension or outside 1-263, with their uses."""
     lay = layers(spark, root)
     return reports.unmatched_zone_ids(lay.raw_by_source, lay.raw(tables.ZONES).select(
         F.col("LocationID").try_cast("int").alias("location_id")))
@@ -411,10 +419,12 @@ def fhv_dispatch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_trip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows whose pickup lies outside their landing month, by months off."""
     return reports.late_trip_report(layers(spark, root).raw_by_source)
 
 
 def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated trip keys per source and landing month, exact copies apart from conflicting ones."""
     return reports.duplicate_trip_report(layers(spark, root).raw_by_source)
 
 

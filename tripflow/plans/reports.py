@@ -52,11 +52,13 @@ def top_routes_per_borough(stg: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
 
 
 def hourly_weekday_profile(stg: DataFrame) -> DataFrame:
+    """Trips and mean fare per weekday (1 = Sunday) and pickup hour, per borough and type, all months."""
     return stg.groupBy("taxi_type", "pickup_borough", "pickup_day_of_week", "pickup_hour").agg(
         _trips(), r2(F.avg("fare_amount")).alias("avg_fare"))
 
 
 def monthly_kpis(stg: DataFrame) -> DataFrame:
+    """Headline monthly figures per taxi type: trips, money totals, mean duration and distance, card share."""
     return stg.groupBy("taxi_type", "year", "month").agg(
         _trips(),
         r2(F.sum("fare_amount")).alias("total_fare"),
@@ -80,6 +82,7 @@ def zone_revenue_rank(stg: DataFrame) -> DataFrame:
 
 
 def rush_hour_share_by_zone(stg: DataFrame) -> DataFrame:
+    """Share of each pickup zone's trips that start in rush hours, per taxi type and month."""
     grouped = stg.groupBy("year", "month", "taxi_type", "pickup_location_id").agg(
         _trips(), F.count_if(F.col("is_rush_hour")).alias("rush_trips"))
     return grouped.select(
@@ -89,6 +92,7 @@ def rush_hour_share_by_zone(stg: DataFrame) -> DataFrame:
 
 
 def tipping_rate_by_hour(stg: DataFrame) -> DataFrame:
+    """How often card trips are tipped, and the mean tip percentage when they are, by hour and type."""
     tipped = F.col("tip_amount") > 0
     return (stg.filter(F.col("payment_type") == 1).groupBy("taxi_type", "pickup_hour").agg(
         F.count(F.lit(1)).alias("card_trips"),
@@ -97,11 +101,13 @@ def tipping_rate_by_hour(stg: DataFrame) -> DataFrame:
 
 
 def avg_speed_by_borough_hour(stg: DataFrame) -> DataFrame:
+    """Mean of per-trip speeds per pickup borough, hour, taxi type and month."""
     return stg.groupBy("year", "month", "taxi_type", "pickup_borough", "pickup_hour").agg(
         _trips(), r2(avg_speed("trip_distance_miles", "trip_duration_mins")).alias("avg_speed_mph"))
 
 
 def trip_duration_histogram(stg: DataFrame, bin_mins: int = DURATION_BIN_MINS) -> DataFrame:
+    """Trips per five-minute duration bin (a trip of exactly 5 minutes is in bin 5), per type and month."""
     bucket = (F.floor(F.col("trip_duration_mins") / bin_mins) * bin_mins).cast("int")
     return (stg.withColumn("bucket_start_mins", bucket)
             .groupBy("taxi_type", "year", "month", "bucket_start_mins").agg(_trips()))
