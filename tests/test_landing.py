@@ -96,3 +96,14 @@ def test_landing_again_replaces_only_that_period(spark, sf001, scratch):
     assert status["landed_rows"] == jan_fewer
     assert landing.read_landed(spark, root, "yellow", ("2025", "01"), yellow.schema).count() == jan_fewer
     assert landing.read_landed(spark, root, "yellow", ("2025", "02"), yellow.schema).count() == feb_before
+
+
+def test_read_landed_without_schema(spark, sf001, scratch):
+    yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    root = f"{scratch}/bronze"
+    req = spark.createDataFrame([(1, "2025", "07")], "request_id bigint, req_year string, req_month string")
+    landing.land_bronze(spark, req, {"yellow": yellow}, root)
+    back = landing.read_landed(spark, root, "yellow", ("2025", "07"))
+    assert set(back.columns) == set(yellow.columns)
+    assert {r[0] for r in back.select("month").distinct().collect()} == {"07"}
+    assert back.count() == yellow.filter("year = '2025' AND month = '07'").count()

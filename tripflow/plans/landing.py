@@ -111,14 +111,21 @@ def land_bronze(spark: SparkSession, periods: DataFrame, sources: dict[str, Data
 
 
 def read_landed(spark: SparkSession, root: str, source: str, period: Period,
-                schema) -> DataFrame:
-    """Read one landed source and period back, with (year, month) restored from the path."""
+                schema: T.StructType | None = None) -> DataFrame:
+    """Read one landed source and period back, with (year, month) restored from the path.
+
+    With ``schema`` (the source's raw schema, ``year`` and ``month`` included)
+    the files are read with it; without, their own schema is used and the
+    period columns are added as text.
+    """
     y, m = period
-    fields = [f for f in schema.fields if f.name not in ("source",)]
+    folder = f"{root}/year={y}/month={m}/source={source}"
+    if schema is None:
+        df = spark.read.parquet(folder)
+        return df.withColumns({"year": F.lit(y), "month": F.lit(m)})
+    fields = [f for f in schema.fields if f.name != "source"]
     full = T.StructType(fields + [T.StructField("source", T.StringType())])
-    df = (spark.read.schema(full).option("basePath", root)
-          .parquet(f"{root}/year={y}/month={m}/source={source}"))
-    return df.drop("source")
+    return spark.read.schema(full).option("basePath", root).parquet(folder).drop("source")
 
 
 def landing_totals(status: DataFrame) -> DataFrame:
