@@ -57,3 +57,20 @@ def test_stream_matches_batch_after_restart(spark, sf001, scratch, inputs):
     # running again with nothing new changes nothing
     start_silver_stream(spark, sources, zones, paths).awaitTermination()
     assert rows(read_silver(spark, paths.silver)) == rows(expected)
+
+
+def test_stream_empties_a_month_whose_rows_all_lose(spark, sf001, scratch):
+    """A later copy with an invalid, higher fare replaces every valid trip of a month (made-up rows)."""
+    yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet").filter("year = '2025' AND month = '04'")
+    zones = read_zones(spark.read.parquet(f"{sf001}/taxi_zones.parquet"))
+    paths = StreamPaths(silver=f"{scratch}/silver", counts=f"{scratch}/counts",
+                        landed=f"{scratch}/landed", checkpoint=f"{scratch}/checkpoint")
+    sources = [StreamSource("yellow", f"{scratch}/in/yellow", yellow.schema)]
+    yellow.write.mode("append").parquet(f"{scratch}/in/yellow")
+    start_silver_stream(spark, sources, zones, paths).awaitTermination()
+    assert read_silver(spark, paths.silver).count() > 0
+    assert read_counts(spark, paths).count() > 0
+    yellow.withColumn("fare_amount", F.lit(9999.0)).write.mode("append").parquet(f"{scratch}/in/yellow")
+    start_silver_stream(spark, sources, zones, paths).awaitTermination()
+    assert read_silver(spark, paths.silver).count() == 0
+    assert read_counts(spark, paths).count() == 0

@@ -137,3 +137,13 @@ def test_publishing_a_mart_again_replaces_the_table(spark, lay, scratch):
     table = marts_mod.publish_mart(one_month, "mart_fare_analysis_test", f"{scratch}/b")
     assert table.count() == one_month.count() < full.count()
     assert spark.table("mart_fare_analysis_test").count() == one_month.count()
+
+
+def test_period_that_keeps_nothing_writes_empty_partitions(spark, lay, scratch):
+    path = f"{scratch}/silver"
+    build_silver(spark, lay.raw_by_source, lay.zones, ("2025", "08"), path)
+    # every fare made invalid in both sources (made-up change for the test)
+    bad = {s: raw.withColumn("fare_amount", F.lit(0.5)) for s, raw in lay.raw_by_source.items()}
+    audit = build_silver(spark, bad, lay.zones, ("2025", "08"), path).collect()
+    assert all(r["kept_rows"] == 0 and r["raw_rows"] > 0 for r in audit)
+    assert read_silver(spark, path).count() == 0

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.session import metrics_kept
 from tripflow.sources.tables import Period, period_filter, sql_text
 
 LANDING_SOURCES = ("yellow", "green", "fhv")
@@ -79,14 +80,15 @@ def land_bronze(spark: SparkSession, periods: DataFrame, sources: dict[str, Data
             fields = ", ".join(f"'p{i}', count_if(year = {sql_text(y)} AND month = {sql_text(m)})"
                                for i, (y, m) in enumerate(wanted))
             rows = rows.observe(obs, F.expr(f"named_struct({fields})").alias("landed"))
-        (rows.withColumn("source", F.lit(source))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month", "source").parquet(root))
-        if not wanted:
-            continue
-        # observed metrics only tell which periods got rows (a recomputed stage
-        # may count twice); the counts are read back from the folders just replaced
-        seen = obs.get["landed"]
+        with metrics_kept(spark):
+            (rows.withColumn("source", F.lit(source))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year", "month", "source").parquet(root))
+            if not wanted:
+                continue
+            # observed metrics only tell which periods got rows (a recomputed stage
+            # may count twice); the counts are read back from the folders just replaced
+            seen = obs.get["landed"]
         landed_periods = [p for i, p in enumerate(wanted) if int(seen[f"p{i}"] or 0) > 0]
         if landed_periods:
             stored = T.StructType(list(raw.schema.fields) + [T.StructField("source", T.StringType())])

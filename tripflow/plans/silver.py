@@ -18,6 +18,7 @@ from tripflow.operators.dedupe import dedupe_trips
 from tripflow.operators.enrich import with_zones
 from tripflow.operators.features import add_trip_features
 from tripflow.operators.validate import keep_valid, label_failures
+from tripflow.session import metrics_kept
 from tripflow.sources.bronze import SOURCES, TRIP_KEY, typed_bronze, typed_sources
 from tripflow.sources.tables import Period, period_filter, sql_text
 
@@ -171,11 +172,11 @@ def write_typed_silver(spark: SparkSession, typed: DataFrame, zones: DataFrame,
         f"AND taxi_type = {sql_text(s)})" for i, (y, m, s) in enumerate(partitions))
     kept_obs = Observation()
     silver = clean_typed(typed, zones).observe(kept_obs, F.expr(f"named_struct({fields})").alias("kept"))
-    (silver.hint("rebalance", *PARTITION_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
-
-    seen = kept_obs.get["kept"]
+    with metrics_kept(spark):
+        (silver.hint("rebalance", *PARTITION_COLUMNS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITION_COLUMNS).parquet(path))
+        seen = kept_obs.get["kept"]
     written = [p for i, p in enumerate(partitions) if int(seen[f"p{i}"] or 0) > 0]
     for y, m, s in partitions:
         if (y, m, s) not in written:

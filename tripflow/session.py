@@ -8,6 +8,7 @@ run time (adaptive execution, skew handling, rebalanced writes).
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,29 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# Adaptive execution may replace a plan whose shuffle output is empty with an
+# empty relation, which drops the plan's observed metrics; writes that read
+# observed metrics exclude that rule while they run.
+KEEP_METRICS_EXCLUDED_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
+
+@contextmanager
+def metrics_kept(spark: SparkSession):
+    """Run a write with observed metrics kept even when its result is empty."""
+    key = "spark.sql.adaptive.optimizer.excludedRules"
+    before = spark.conf.get(key, None)
+    rules = [r for r in (before or "").split(",") if r]
+    if KEEP_METRICS_EXCLUDED_RULE not in rules:
+        spark.conf.set(key, ",".join(rules + [KEEP_METRICS_EXCLUDED_RULE]))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

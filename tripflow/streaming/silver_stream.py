@@ -51,6 +51,12 @@ TYPED_SCHEMA = T.StructType([
 
 LANDED_PARTITIONS = ("taxi_type", "year", "month")
 COUNT_COLUMNS = ("taxi_type", "PULocationID", "window_start", "trips", "total_fare")
+COUNT_FILE_SCHEMA = T.StructType([
+    T.StructField("PULocationID", T.IntegerType()),
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("trips", T.LongType()),
+    T.StructField("total_fare", T.DoubleType()),
+])
 
 
 @dataclass(frozen=True)
@@ -111,6 +117,13 @@ def _process_batch(batch: DataFrame, epoch_id: int, zones: DataFrame, paths: Str
     silver = read_silver(spark, paths.silver).filter(cond)
     (hourly_counts(silver).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("taxi_type", "year", "month").parquet(paths.counts))
+    # a touched partition left without Silver rows must not keep older counts
+    filled = {(r["year"], r["month"], r["taxi_type"]) for r in
+              silver.select("year", "month", "taxi_type").distinct().collect()}
+    for y, m, s in touched:
+        if (y, m, s) not in filled:
+            (spark.createDataFrame([], COUNT_FILE_SCHEMA).write.mode("overwrite")
+             .parquet(f"{paths.counts}/taxi_type={s}/year={y}/month={m}"))
 
 
 def start_silver_stream(spark: SparkSession, sources: list[StreamSource], zones: DataFrame,
