@@ -1,8 +1,7 @@
 """Zone enrichment: pickup and dropoff names by zone id.
 
-The zone dimension is broadcast only after its row count is checked against
-``MAX_BROADCAST_ROWS``; a larger dimension falls back to a shuffle join, where
-adaptive execution splits the hot pickup zone.
+No join hint is given: Spark knows the size of the zone file and broadcasts it as
+long as it is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -10,13 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def zone_side(zones: DataFrame, role: str, id_col: str) -> DataFrame:
     """The dimension renamed for one side of the trip before joining."""
@@ -27,15 +19,8 @@ def zone_side(zones: DataFrame, role: str, id_col: str) -> DataFrame:
     )
 
 
-def with_zones(trips: DataFrame, zones: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """Left-join pickup and dropoff names; NULL names for ids missing from the dimension.
-
-    ``broadcast=None`` checks the dimension's size first.
-    """
-    if broadcast is None:
-        broadcast = fits_broadcast(zones)
-    pu = zone_side(zones, "pickup", "PULocationID")
-    do = zone_side(zones, "dropoff", "DOLocationID")
-    if broadcast:
-        pu, do = F.broadcast(pu), F.broadcast(do)
-    return trips.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")
+def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Left-join pickup and dropoff names; NULL names for ids missing from the dimension."""
+    pickup = zone_side(zones, "pickup", "PULocationID")
+    dropoff = zone_side(zones, "dropoff", "DOLocationID")
+    return trips.join(pickup, "PULocationID", "left").join(dropoff, "DOLocationID", "left")

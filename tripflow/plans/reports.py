@@ -154,10 +154,8 @@ def unmatched_zone_ids(raw_by_source: dict[str, DataFrame], zones: DataFrame) ->
     """Zone ids used by landed trips that the dimension lacks or that lie outside 1-263.
 
     Uses are counted per (source, id, role) first, so the join with the
-    (size-checked, broadcast) dimension runs on a few hundred rows per source.
+    dimension runs on a few hundred rows per source.
     """
-    from tripflow.operators.enrich import fits_broadcast
-
     keyed = _raw_keyed(raw_by_source)
     uses = keyed.select(
         "source", F.explode(F.array(
@@ -167,8 +165,6 @@ def unmatched_zone_ids(raw_by_source: dict[str, DataFrame], zones: DataFrame) ->
     per_id = uses.groupBy("source", "location_id").agg(
         F.sum("pu").cast("bigint").alias("pickup_rows"), F.sum("do").cast("bigint").alias("dropoff_rows"))
     dim = zones.select("location_id").distinct().withColumn("in_dimension", F.lit(True))
-    if fits_broadcast(dim):
-        dim = F.broadcast(dim)
     joined = per_id.join(dim, "location_id", "left").withColumn(
         "in_dimension", F.coalesce(F.col("in_dimension"), F.lit(False)))
     return (joined.filter(~F.col("in_dimension") | ~F.col("location_id").between(1, 263))
@@ -188,19 +184,16 @@ def late_trip_report(raw_by_source: dict[str, DataFrame]) -> DataFrame:
 
 
 def row_fingerprints(df: DataFrame) -> list[F.Column]:
-    """Two independent hashes of a whole row, each with a bitmap of its NULL columns.
+    """Two independent hashes of a whole row, each with a flag per column for NULL.
 
     Spark's row hashes skip NULL fields, so (1, NULL) and (NULL, 1) would hash
-    alike; folding in the NULL bitmap keeps such rows apart. Two copies of a
+    alike; the flags keep such rows apart, whatever the number of columns. Two copies of a
     row always share both fingerprints; two different rows share both only by
     a 64-bit and a 32-bit collision at once.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    nulls = None
-    for i, c in enumerate(cols):
-        bit = F.when(c.isNull(), F.lit(1 << i if i < 62 else 0)).otherwise(F.lit(0)).cast("long")
-        nulls = bit if nulls is None else nulls + bit
-    return [F.xxhash64(nulls, *cols), F.hash(nulls, *cols)]
+    fields = [*(c.isNull() for c in cols), *cols]
+    return [F.xxhash64(*fields), F.hash(*fields)]
 
 
 def duplicate_trip_report(raw_by_source: dict[str, DataFrame]) -> DataFrame:
