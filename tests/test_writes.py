@@ -88,7 +88,7 @@ def test_registered_table_keeps_padded_months(spark, lay, scratch):
 def test_refresh_of_one_period_equals_full_rebuild(spark, lay, scratch):
     stg = stage_trips(lay.silver())
     gold = f"{scratch}/gold"
-    marts_mod.write_partitioned_marts(stg, gold)
+    marts_mod.publish_marts(spark, stg, gold)
     out = {r["mart"]: r for r in marts_mod.refresh_mart_period(spark, stg, gold, ("2025", "06")).collect()}
     for name, build in marts_mod.MART_BUILDERS.items():
         full = build(stg)

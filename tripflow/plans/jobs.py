@@ -23,7 +23,7 @@ from tripflow.plans import silver as silver_mod
 from tripflow.plans.context import TripLayers
 from tripflow.plans.refresh import monthly_refresh as run_monthly_refresh
 from tripflow.plans.staging import publish_staging_view
-from tripflow.session import apply_job_conf, work_dir
+from tripflow.session import work_dir
 from tripflow.sources import tables
 from tripflow.sources.bronze import TRIP_KEY, typed_sources
 from tripflow.sources.export import export_csv
@@ -37,7 +37,6 @@ LINEAGE = ("taxi_type", "year", "month", *TRIP_KEY)
 
 
 def layers(spark: SparkSession, root: str) -> TripLayers:
-    apply_job_conf(spark)
     return TripLayers(spark, root)
 
 
@@ -111,19 +110,24 @@ def clean_green(spark: SparkSession, root: str) -> DataFrame:
 
 # --- writing Silver ----------------------------------------------------------------
 
-def build_silver(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
-    """Build and write one landing period's Silver; returns that period's stored rows."""
+def build_silver(spark: SparkSession, root: str, period=DEFAULT_PERIOD, silver: str | None = None) -> DataFrame:
+    """Build and write one landing period's Silver; returns that period's stored rows.
+
+    ``silver`` names a standing table, whose other periods stay. The build's row audit is
+    kept beside it, in ``{silver}-audit``.
+    """
     lay = layers(spark, root)
-    path = work_dir(spark, "silver")
-    silver_mod.build_silver(spark, lay.raw_by_source, lay.zones, period, path)
+    path = silver or work_dir(spark, "silver")
     y, m = period
+    audit = silver_mod.build_silver(spark, lay.raw_by_source, lay.zones, period, path)
+    audit.drop("year", "month").write.mode("overwrite").parquet(f"{path}-audit/year={y}/month={m}")
     return read_silver(spark, path).filter((F.col("year") == y) & (F.col("month") == m))
 
 
-def backfill_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Build Silver for every landed month in one job; returns the stored table."""
+def backfill_silver(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Build Silver for every landed month in one job, at ``silver`` if given; returns the stored table."""
     lay = layers(spark, root)
-    path = work_dir(spark, "silver")
+    path = silver or work_dir(spark, "silver")
     silver_mod.backfill_silver(spark, lay.raw_by_source, lay.zones, path)
     return read_silver(spark, path)
 
@@ -159,9 +163,9 @@ def silver_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
         F.round(F.col("bytes") / F.col("files") / F.lit(1024.0 * 1024.0), 3).alias("avg_file_mb"))
 
 
-def preview_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Ten Silver rows for a quick look."""
-    return layers(spark, root).silver().limit(10)
+def preview_silver(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Ten Silver rows for a quick look, from the stored table ``silver`` if there is one."""
+    return (read_silver(spark, silver) if silver else layers(spark, root).silver()).limit(10)
 
 
 def drop_reason_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -211,12 +215,12 @@ def publish_marts(spark: SparkSession, root: str, gold: str | None = None) -> Da
 
 
 def refresh_mart_period(spark: SparkSession, root: str, period=DEFAULT_PERIOD) -> DataFrame:
-    """Write all marts partitioned by month, then recompute and replace one period's rows."""
+    """Publish all marts, then recompute and replace one period's rows in them."""
     lay = layers(spark, root)
     gold = work_dir(spark, "gold")
     lay.materialize_silver(gold)
     stg = lay.staging()
-    marts_mod.write_partitioned_marts(stg, gold)
+    marts_mod.publish_marts(spark, stg, gold)
     return marts_mod.refresh_mart_period(spark, stg, gold, period)
 
 
@@ -325,14 +329,16 @@ def tip_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
-    """All 27 checks over staging and the four marts, built from Silver stored once.
+    """Publish the four marts, then run all 27 checks over staging and the stored marts.
 
     With ``fail_on_error`` the run raises once the report is complete and any
     check failed, as a scheduled run should; by default the report is returned.
     """
     lay = layers(spark, root)
-    lay.materialize_silver(work_dir(spark, "quality"))
-    report = checks.quality_report(lay.staging(), _marts(lay))
+    base = work_dir(spark, "quality")
+    lay.materialize_silver(base)
+    marts_mod.publish_marts(spark, lay.staging(), base)
+    report = checks.quality_report(lay.staging(), marts_mod.published_marts(spark))
     if fail_on_error:
         stored = work_dir(spark, "quality_report")
         report.write.mode("overwrite").parquet(stored)
@@ -433,10 +439,11 @@ def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
 def _stream_over_tables(spark: SparkSession, root: str):
     lay = layers(spark, root)
     base = work_dir(spark, "stream")
+    # a pattern matches a single file and a folder of files alike; a stream can't start from a file's own path
     paths = StreamPaths(silver=f"{base}/silver", counts=f"{base}/hourly_counts",
                         landed=f"{base}/landed", checkpoint=f"{base}/checkpoint")
-    sources = [StreamSource("yellow", root, lay.yellow_raw.schema, f"{tables.YELLOW}.parquet"),
-               StreamSource("green", root, lay.green_raw.schema, f"{tables.GREEN}.parquet")]
+    sources = [StreamSource("yellow", f"{root}/{tables.YELLOW}.parque[t]", lay.yellow_raw.schema),
+               StreamSource("green", f"{root}/{tables.GREEN}.parque[t]", lay.green_raw.schema)]
     start_silver_stream(spark, sources, lay.zones, paths).awaitTermination()
     return paths
 
@@ -454,12 +461,21 @@ def stream_zone_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- the monthly run -------------------------------------------------------------------------
 
 def monthly_refresh(spark: SparkSession, root: str, period=DEFAULT_PERIOD,
-                    as_of: dt.datetime | None = None) -> DataFrame:
+                    as_of: dt.datetime | None = None, home: str | None = None) -> DataFrame:
     """Freshness, landing, Silver, staging, marts, checks and totals for one month.
 
-    ``as_of`` (the time the freshness check compares against) defaults to now.
+    ``home`` holds the standing Bronze, Silver and Gold; a run adds or replaces its month
+    there. Without it a new home is made, with Silver of all other landed months.
+    ``as_of``, the time the freshness check compares against, defaults to when the
+    month's newest file landed.
     """
     lay = layers(spark, root)
     sources = {"yellow": lay.yellow_raw, "green": lay.green_raw, "fhv": lay.fhv_raw}
-    return run_monthly_refresh(spark, period, as_of or utc_now(), lay.raw(tables.BRONZE_OBJECTS), sources,
-               lay.raw(tables.ZONES), work_dir(spark, "monthly"))
+    objects = lay.raw(tables.BRONZE_OBJECTS)
+    if as_of is None:
+        as_of = landing.bronze_freshness(spark, objects, utc_now(), [period]).select("newest").first()[0] or utc_now()
+    base = home or work_dir(spark, "monthly")
+    if home is None:
+        others = [p for p in silver_mod.all_landed_periods(lay.raw_by_source) if p != tuple(period)]
+        silver_mod.backfill_silver(spark, lay.raw_by_source, lay.zones, f"{base}/silver", others)
+    return run_monthly_refresh(spark, period, as_of, objects, sources, lay.raw(tables.ZONES), base)

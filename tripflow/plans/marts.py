@@ -114,15 +114,11 @@ MART_BUILDERS = {
 }
 
 
-def build_marts(stg: DataFrame) -> dict[str, DataFrame]:
-    return {name: build(stg) for name, build in MART_BUILDERS.items()}
-
-
 def publish_mart(df: DataFrame, table: str, path: str) -> DataFrame:
-    """Replace the table ``table`` with ``df``, stored as Parquet at ``path``."""
+    """Replace the table ``table`` with ``df``, stored at ``path`` by year and month."""
     spark = df.sparkSession
-    df.write.mode("overwrite").option("path", path).saveAsTable(table)
-    return spark.table(table)
+    df.write.mode("overwrite").option("path", path).partitionBy("year", "month").saveAsTable(table)
+    return spark.table(table).select(*df.columns)
 
 
 def publish_marts(spark: SparkSession, stg: DataFrame, root: str) -> DataFrame:
@@ -139,36 +135,31 @@ def publish_marts(spark: SparkSession, stg: DataFrame, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "mart string, row_count bigint")
 
 
-def refresh_mart_period(spark: SparkSession, stg: DataFrame, marts_root: str,
+def published_marts(spark: SparkSession) -> dict[str, DataFrame]:
+    """The four mart tables as they are stored."""
+    return {name: spark.table(table) for name, table in MART_TABLES.items()}
+
+
+def refresh_mart_period(spark: SparkSession, stg: DataFrame, root: str,
                         period: tuple[str, str]) -> DataFrame:
-    """Recompute the four marts for one period and replace only that period's rows.
+    """Recompute the published marts for one period and replace only that period's rows.
 
-    Each mart is stored partitioned by (year, month) below ``marts_root``; the
-    period's rows are rebuilt from staging rows of that period and written
-    with dynamic partition overwrite, so other periods' files are untouched.
-    Returns (mart, period_rows, other_rows).
+    ``root`` is where ``publish_marts`` stored them. A period's rows have a folder of
+    their own in each mart, which is written anew from staging rows of that period,
+    also when none are left; other folders aren't touched. Returns (mart, period_rows,
+    other_rows).
     """
     y, m = period
-    part = stg.filter((F.col("year") == y) & (F.col("month") == m))
+    in_period = (F.col("year") == y) & (F.col("month") == m)
     out = []
     for name, build in MART_BUILDERS.items():
         table = MART_TABLES[name]
-        path = f"{marts_root}/{table}"
-        (build(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(path))
-        schema = build(part).schema
-        stored = spark.read.schema(schema).option("basePath", path).parquet(path)
-        counts = stored.agg(
-            F.count_if((F.col("year") == y) & (F.col("month") == m)).alias("period_rows"),
-            F.count_if(~((F.col("year") == y) & (F.col("month") == m))).alias("other_rows"),
-        ).collect()[0]
+        (build(stg.filter(in_period)).drop("year", "month")
+         .write.mode("overwrite").parquet(f"{root}/{table}/year={y}/month={m}"))
+        if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
+        counts = spark.table(table).agg(F.count_if(in_period).alias("period_rows"),
+                                        F.count_if(~in_period).alias("other_rows")).first()
         out.append((table, int(counts["period_rows"]), int(counts["other_rows"])))
     return spark.createDataFrame(out, "mart string, period_rows bigint, other_rows bigint")
-
-
-def write_partitioned_marts(stg: DataFrame, marts_root: str) -> None:
-    """Write all four marts partitioned by (year, month) below ``marts_root``."""
-    for name, build in MART_BUILDERS.items():
-        table = MART_TABLES[name]
-        (build(stg).write.mode("overwrite").partitionBy("year", "month")
-         .parquet(f"{marts_root}/{table}"))

@@ -25,8 +25,9 @@ def monthly_refresh(spark: SparkSession, period: Period, as_of, objects: DataFra
                     sources: dict[str, DataFrame], raw_zones: DataFrame, base: str) -> DataFrame:
     """Run one month. ``sources`` maps yellow, green and fhv to their raw tables.
 
-    Bronze, Silver and Gold are written below ``base``; Silver is built from
-    the landed Bronze files, as the cleaning job reads them.
+    Bronze, Silver and Gold stand below ``base``. Silver is built from the landed Bronze
+    files, as the cleaning job reads them, and keeps the other months it holds; the
+    marts are published from all of it.
     """
     y, m = period
     report: list[tuple[str, int, str]] = []

@@ -19,7 +19,7 @@ from tripflow.operators.enrich import with_zones
 from tripflow.operators.features import add_trip_features
 from tripflow.operators.validate import keep_valid, label_failures
 from tripflow.session import metrics_kept
-from tripflow.sources.bronze import SOURCES, TRIP_KEY, typed_bronze, typed_sources
+from tripflow.sources.bronze import TRIP_KEY, typed_bronze, typed_sources
 from tripflow.sources.tables import Period, period_filter, sql_text
 
 SILVER_COLUMNS = (
@@ -43,10 +43,10 @@ def silver_columns(df: DataFrame) -> DataFrame:
     return df.select(*SILVER_COLUMNS)
 
 
-def clean_typed(typed: DataFrame, zones: DataFrame, broadcast_zones: bool | None = None) -> DataFrame:
+def clean_typed(typed: DataFrame, zones: DataFrame) -> DataFrame:
     """Typed Bronze of any sources and periods -> Silver rows."""
     kept = keep_valid(dedupe_trips(typed))
-    return silver_columns(with_zones(add_trip_features(kept), zones, broadcast_zones))
+    return silver_columns(with_zones(add_trip_features(kept), zones))
 
 
 def clean_source(raw: DataFrame, source: str, zones: DataFrame,
@@ -222,9 +222,8 @@ def backfill_silver(spark: SparkSession, raw_by_source: dict[str, DataFrame], zo
                     periods_per_job: int | None = None, progress_path: str | None = None) -> DataFrame:
     """Build Silver for many landing periods; by default all landed ones in one job.
 
-    With ``periods_per_job`` the periods are written in groups, each group
-    committed atomically by Spark's commit protocol, and each finished group
-    is recorded under ``progress_path``. Running again with the same periods
+    With ``periods_per_job`` the periods are written in groups, and each
+    finished group is recorded under ``progress_path``. Running again with the same periods
     skips recorded groups and rebuilds the rest, replacing any partition a
     stopped run left half written. Returns the row audit of the periods built.
     """
@@ -252,7 +251,3 @@ def backfill_silver(spark: SparkSession, raw_by_source: dict[str, DataFrame], zo
     for a in audits[1:]:
         out = out.unionByName(a)
     return out
-
-
-def source_names() -> list[str]:
-    return list(SOURCES)

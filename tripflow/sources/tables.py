@@ -43,8 +43,3 @@ def period_filter(periods: Iterable[Period], year: str = "year", month: str = "m
     if not terms:
         return F.lit(False)
     return F.expr(" OR ".join(terms))
-
-
-def landed_periods(df: DataFrame) -> DataFrame:
-    """Distinct (year, month) landing periods of a trip table."""
-    return df.select("year", "month").distinct()
