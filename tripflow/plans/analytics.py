@@ -65,17 +65,18 @@ def fare_baseline(m2: DataFrame) -> DataFrame:
 def zone_fare_scores(m2: DataFrame) -> DataFrame:
     """Every (period, borough, zone, taxi type) scored against its period's baseline.
 
-    The baseline has one row per period. Its size is known only once it is
-    computed, so no hint is given: adaptive execution measures it at run
-    time and turns the join into a broadcast when it is small, keeping a
-    shuffle join otherwise.
+    The baseline is a window over the period's mart rows, so the mart is built once.
     """
-    zones = m2.groupBy("year", "month", "pickup_borough", "pickup_zone", "taxi_type").agg(
+    city = Window.partitionBy("year", "month")
+    scored = m2.withColumns({
+        "city_avg_fare": F.avg("avg_fare").over(city),
+        "city_stddev_fare": F.stddev_pop("avg_fare").over(city),
+    }).groupBy("year", "month", "pickup_borough", "pickup_zone", "taxi_type").agg(
         r2(F.avg("avg_fare")).alias("zone_avg_fare"),
         F.sum("trip_count").alias("total_trips"),
+        F.max("city_avg_fare").alias("city_avg_fare"),
+        F.max("city_stddev_fare").alias("city_stddev_fare"),
     )
-    base = fare_baseline(m2).select("year", "month", "city_avg_fare", "city_stddev_fare")
-    scored = zones.join(base, ["year", "month"], "left")
     z = z_score("zone_avg_fare", "city_avg_fare", "city_stddev_fare")
     return scored.select(
         "year", "month", "pickup_borough", "pickup_zone", "taxi_type", "zone_avg_fare",

@@ -133,7 +133,7 @@ def failed_checks(report: DataFrame) -> int:
 
 def table_freshness(stg: DataFrame, as_of) -> DataFrame:
     """Age of the newest staged pickup at ``as_of``: pass, warn after 25 h, error after 48 h."""
-    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     latest = stg.agg(F.max("pickup_datetime").alias("latest"))
     age = F.timestamp_diff("MICROSECOND", F.col("latest"), as_of_col) / F.lit(3_600_000_000.0)
     return latest.select(

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,10 @@ def request_periods(requests: DataFrame) -> DataFrame:
     for those values as text; anything else asks for the month before
     ``received_at``.
     """
-    payload = F.from_json(F.col("payload"), "map<string,string>")
+    # read as the only item of a list, so that text after the object makes it invalid
+    items = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false"})
+    payload = F.when(F.size(items) == 1, items[0])
     explicit = F.coalesce(F.map_contains_key(payload, "year") & F.map_contains_key(payload, "month"),
                           F.lit(False))
     dy, dm = previous_month(F.col("received_at"))
@@ -180,7 +183,3 @@ def bronze_freshness(spark: SparkSession, objects: DataFrame, as_of,
         "year", "month", file_count.alias("file_count"), "newest", age.alias("age_hours"),
         F.when((file_count > 0) & F.coalesce(age <= max_age_hours, F.lit(False)), F.lit("pass"))
         .otherwise(F.lit("fail")).alias("status"))
-
-
-def periods_of(rows: Iterable) -> list[Period]:
-    return sorted({(r[0], r[1]) for r in rows})
