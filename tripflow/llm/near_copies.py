@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrow import map_batches, whole_groups
 from tripflow.llm.components import connected_components
-from tripflow.llm.shingles import LEAST, OF, fold, group_counts, needed, prefix, shingle_sets
+from tripflow.llm.shingles import LEAST, OF, fold, group_counts, marks, most_common, needed, prefix, shingle_sets
 from tripflow.llm.text import mix
 from tripflow.session import work_dir
 
@@ -63,7 +63,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, sizes, keys, counts = [], [], [], []
+            ids, sizes, keys, counts, held = [], [], [], [], []
             for own in shingle_sets(batch.column("text")):
                 name = xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
                 first = name is not None and name not in seen
@@ -72,13 +72,14 @@ def signatures(docs: DataFrame) -> DataFrame:
                 sizes.append(len(own))
                 keys.append(signed(prefix(own, frequent.value)) if first else None)
                 counts.append(group_counts(own).tobytes() if first else None)
+                held.append(marks(own).tobytes() if first else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                names=["doc_id", "set_id", "n_shingles", "keys", "counts"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary()), pa.array(held, pa.binary())],
+                names=["doc_id", "set_id", "n_shingles", "keys", "counts", "marks"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run,
-                       "doc_id long, set_id long, n_shingles long, keys array<long>, counts binary")
+                       "doc_id long, set_id long, n_shingles long, keys array<long>, counts binary, marks binary")
 
 
 def buckets(signed_docs: DataFrame) -> DataFrame:
@@ -124,8 +125,9 @@ class CountIndex:
         return points.max(axis=0), sizes.min(), sizes.max(), None, (self._node(rows[order[:half]]), self._node(rows[order[half:]]))
 
     def near(self, row: int) -> np.ndarray:
-        """Rows whose sets can be alike to this one's."""
-        size, point, found, todo = self.sizes[row], self.points[row], [], [self.root]
+        """Rows whose sets can be alike to this one's, those with most in common first."""
+        size, point, todo = self.sizes[row], self.points[row], [self.root]
+        found, shared = [np.empty(0, int)], [np.empty(0, int)]
         while todo:
             most, low, high, rows, children = todo.pop()
             if OF * size < LEAST * low or OF * high < LEAST * size or np.minimum(most, point).sum() < needed(size, low):
@@ -134,36 +136,42 @@ class CountIndex:
                 todo += children
             else:
                 common = np.minimum(self.points[rows], point).sum(axis=1)
-                found.append(rows[common >= needed(size, self.sizes[rows])])
-        return np.concatenate([np.empty(0, int), *found])
+                enough = common >= needed(size, self.sizes[rows])
+                found.append(rows[enough])
+                shared.append(common[enough])
+        return np.concatenate(found)[np.argsort(-np.concatenate(shared), kind="stable")]
 
 
 def can_match(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) whose group counts allow 80% likeness."""
+    """Pairs (``a``, ``b``) whose small groups allow 80% likeness, a closer bound than the tree's."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, m, n, x, y = (c.to_pylist() for c in batch.columns)
-            good = [CountIndex(np.array([i, j]), [np.frombuffer(p, np.uint16), np.frombuffer(q, np.uint16)]).near(0).max(initial=0) == 1
-                    for i, j, p, q in zip(m, n, x, y)]
+            good = [most_common(p, i, q, j) >= needed(i, j) for i, j, p, q in zip(m, n, x, y)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    sides = classes.select("set_id", "n_shingles", "counts")
+    sides = classes.select("set_id", "n_shingles", "marks")
     rows = (pairs.join(sides.toDF("a", "m", "x"), "a").join(sides.toDF("b", "n", "y"), "b")
             .where(f"100 * m >= {LEAST} * n and 100 * n >= {LEAST} * m").select("a", "b", "m", "n", "x", "y"))
     return map_batches(rows, run, "a long, b long")
 
 
-def search_buckets(members: DataFrame) -> DataFrame:
-    """Pairs of a bucket's classes from different components that can be alike, found by its R-tree."""
+def search_buckets(members: DataFrame, most: int | None) -> DataFrame:
+    """Pairs of a bucket's classes from different components that can be alike, found by its R-tree.
+
+    ``most`` limits how many come for each class, the likeliest first.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in (rows.slice(a, b - a) for rows, starts in whole_groups(batches) for a, b in zip(starts, starts[1:])):
             ids, parts, sizes, counts = (bucket.column(n) for n in ("set_id", "component", "n_shingles", "counts"))
             ids, parts, sizes = ids.to_numpy(), parts.to_numpy(), sizes.to_numpy()
-            index = CountIndex(sizes, [np.frombuffer(c, np.uint16) for c in counts.to_pylist()])
+            index = CountIndex(sizes, [np.frombuffer(c, np.uint8) for c in counts.to_pylist()])
             common = np.unique(parts, return_counts=True)
             largest = common[0][common[1].argmax()]
-            pairs = [(ids[i], ids[j]) for i in np.flatnonzero(parts != largest) for j in index.near(i)
-                     if parts[i] != parts[j] and (parts[j] == largest or i < j)]
+            pairs = []
+            for i in np.flatnonzero(parts != largest):
+                near = index.near(i)
+                pairs += [(ids[i], ids[j]) for j in near[parts[near] != parts[i]][:most]]
             found = np.array(pairs, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(found.min(axis=1)), pa.array(found.max(axis=1))], names=["a", "b"])
 
@@ -210,9 +218,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Texts without words, null or empty, link with nothing. Repeated rows come back as often
     as they came; a row without an id gets that of its group, or null alone.
 
-    First each bucket's classes are compared with one of their own. That joins most groups
-    of near copies, however large, without listing their pairs. Then only classes still
-    apart are searched for. Set sizes, classes and buckets are stored below
+    First each bucket's classes are compared with one of their own, then each with the
+    likeliest of another group. That joins groups of near copies, however large, without
+    listing their pairs. At last all classes still apart are searched for. Set sizes, classes and buckets are stored below
     ``spark.checkpoint.dir``.
     """
     spark = docs.sparkSession
@@ -225,19 +233,23 @@ def near_copies(docs: DataFrame) -> DataFrame:
     own = stored(signatures(docs), "signatures")
     members = stored(buckets(own), "buckets")
     shared = members.select("set_id").distinct()
-    classes = stored(own.where("counts is not null").select("set_id", "doc_id", "n_shingles", "counts")
+    classes = stored(own.where("counts is not null").select("set_id", "doc_id", "n_shingles", "counts", "marks")
                      .join(shared, "set_id", "left_semi").dropDuplicates(["set_id"]), "classes")
     centres = members.groupBy("bucket").agg(F.min("set_id").alias("a"))
     stars = members.join(centres, "bucket").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
     links = stored(verified(can_match(stars, classes).checkpoint(), classes, docs), "links")
-    joined = connected_components(links).toDF("set_id", "component")
-    placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b")
-    rest = (placed.join(apart.select("bucket"), "bucket", "left_semi").join(classes.drop("doc_id"), "set_id")
-            .select("bucket", "set_id", "component", "n_shingles", "counts"))
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = verified(search_buckets(rest).join(tried, ["a", "b"], "left_anti").checkpoint(), classes, docs)
-    joined = connected_components(links.union(more)).toDF("set_id", "component")
+    for most in (1, None):
+        joined = connected_components(links).toDF("set_id", "component")
+        placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        apart = placed.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b")
+        rest = (placed.join(apart.select("bucket"), "bucket", "left_semi").join(classes.drop("doc_id", "marks"), "set_id")
+                .select("bucket", "set_id", "component", "n_shingles", "counts"))
+        pairs = stored(search_buckets(rest, most).join(tried, ["a", "b"], "left_anti"), f"pairs-{most}")
+        likely = can_match(pairs, classes).checkpoint()
+        links = links.union(stored(verified(likely, classes, docs), f"links-{most}"))
+        tried = tried.union(pairs)
+    joined = connected_components(links).toDF("set_id", "component")
     placed = own.select("doc_id", "set_id", "n_shingles").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

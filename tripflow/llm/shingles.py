@@ -51,17 +51,34 @@ def prefix(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def group_counts(hashes: np.ndarray) -> np.ndarray:
-    """How many shingles fall into each group; about eight a group, in a power of two groups.
+    """How many shingles fall into each group; two to four a group, in a power of two groups.
 
-    A group is the hash's first bits, so adding neighbours gives the counts for half as many.
+    A group is the hash's first bits, so adding neighbours
+    gives the counts for half as many.
     """
-    bits = min(12, max(3, (len(hashes) // 8).bit_length()))
-    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+    bits = max(3, (len(hashes) // 4).bit_length())
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8)
+
+
+def marks(hashes: np.ndarray) -> np.ndarray:
+    """Which of many small groups hold a shingle, as bits; there are about eight groups for each."""
+    bits = max(3, (4 * len(hashes)).bit_length())
+    held = np.zeros(1 << bits, bool)
+    held[(hashes >> np.uint64(64 - bits)).astype(np.int64)] = True
+    return np.packbits(held)
+
+
+def most_common(a: bytes, size_a: int, b: bytes, size_b: int) -> int:
+    """A bound on common shingles: each group that only one set holds has a shingle the other lacks."""
+    x, y = (np.unpackbits(np.frombuffer(m, np.uint8)).astype(bool) for m in (a, b))
+    groups = min(len(x), len(y))
+    x, y = x.reshape(groups, -1).any(axis=1), y.reshape(groups, -1).any(axis=1)
+    return min(size_a - int((x & ~y).sum()), size_b - int((y & ~x).sum()))
 
 
 def fold(counts: np.ndarray, groups: int) -> np.ndarray:
     """The counts for fewer groups."""
-    return counts.reshape(groups, -1).sum(axis=1, dtype=np.int64)
+    return counts.reshape(groups, -1).sum(axis=1, dtype=np.uint16)
 
 
 def needed(a, b):
