@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripflow.llm import bpe, credentials, mixing, near_copies, neighbours, pages, pii, spots, token_counts, toxicity
+from tripflow.llm import bpe, credentials, mixing, near_copies, neighbours, pages, pii, shingles, spots, token_counts, toxicity
 
 TEXTS = ["", " ", "one", "a b c d", "the cat and the dog " * 30, "é" * 700, "<|endoftext|> it's\n\n 12 ½ 日本\x1c", None]
 
@@ -73,6 +73,18 @@ def words_of(text):
     return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
+def test_sets_keep_a_place_in_a_bucket_only_with_a_possible_partner():
+    rng = np.random.default_rng(1)
+    for count in [0, 1, *rng.integers(2, 40, 500)]:
+        group, size = rng.integers(0, 6, count), rng.integers(1, 60, count)
+        order = np.lexsort((size, group))
+        group, size = group[order], size[order]
+        left = size - rng.integers(0, size // 5 + 1)
+        able = (np.minimum(left[:, None], left) >= shingles.needed(size[:, None], size)) & (group[:, None] == group)
+        np.fill_diagonal(able, False)
+        assert (shingles.has_partner(group, size, left) == able.any(axis=1)).all()
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(3)
     words = ["w%d" % i for i in range(60)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrow import map_batches, whole_groups
 from tripflow.llm.components import connected_components
-from tripflow.llm.shingles import LEAST, OF, fold, group_counts, marks, most_common, needed, prefix, shingle_sets
+from tripflow.llm.shingles import LEAST, OF, fold, group_counts, has_partner, marks, most_common, needed, prefix, shingle_sets
 from tripflow.llm.text import mix
 from tripflow.session import work_dir
 
@@ -83,25 +83,30 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def buckets(signed_docs: DataFrame) -> DataFrame:
-    """Classes that share a key, as rows (``bucket``, ``set_id``).
+    """Classes that share a key and can be alike, as rows (``bucket``, ``set_id``, ``n_shingles``).
 
-    A bucket is named by its members, so the many keys that the same classes share make
-    one bucket.
+    The first key that two sets share bounds what they have in common by what follows it in
+    either. A class that this parts from all others of a key needs no place there. A bucket
+    is named by its members, so the many keys that the same classes share make one bucket.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_groups(batches):
-            key, member = (c.to_numpy() for c in rows.columns)
-            kept = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (member[1:] != member[:-1])]))
-            member, firsts = member[kept], np.searchsorted(kept, starts)
-            counts = np.diff(firsts)
-            mixed = mix(member.view(np.uint64))
-            names = np.add.reduceat(mixed, firsts[:-1]) + counts.astype(np.uint64)
-            several = np.repeat(counts > 1, counts)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(np.repeat(names, counts)[several])), pa.array(member[several])],
-                                             names=["bucket", "set_id"])
-
-    keys = signed_docs.where("keys is not null").select(F.explode("keys").alias("key"), "set_id")
-    return map_batches(keys.repartition("key").sortWithinPartitions("key", "set_id"), run, "bucket long, set_id long").distinct()
+            key, place, member = (c.to_numpy() for c in rows.columns)
+            new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (member[1:] != member[:-1])]))
+            group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[new]
+            member, size, left = member[new], place[new] >> 32, place[new] & 0xFFFFFFFF
+            able = has_partner(group, size, left)
+            group, member, size = group[able], member[able], size[able]
+            firsts = np.flatnonzero(np.diff(group, prepend=-1))
+            counts = np.diff(firsts, append=len(group))
+            names = np.add.reduceat(mix(member.view(np.uint64)), firsts) + counts.astype(np.uint64) if len(group) else counts.view(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(np.repeat(names, counts))), pa.array(member), pa.array(size)],
+                                             names=["bucket", "set_id", "n_shingles"])
+
+    keys = (signed_docs.where("keys is not null").select("set_id", "n_shingles", F.posexplode("keys").alias("before", "key"))
+            .select("key", (F.shiftleft("n_shingles", 32) + F.col("n_shingles") - F.col("before")).alias("place"), "set_id"))
+    return map_batches(keys.repartition("key").sortWithinPartitions("key", "place", "set_id"), run,
+                       "bucket long, set_id long, n_shingles long").distinct()
 
 
 class CountIndex:
@@ -235,15 +240,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared = members.select("set_id").distinct()
     classes = stored(own.where("counts is not null").select("set_id", "doc_id", "n_shingles", "counts", "marks")
                      .join(shared, "set_id", "left_semi").dropDuplicates(["set_id"]), "classes")
-    centres = members.groupBy("bucket").agg(F.min("set_id").alias("a"))
-    stars = members.join(centres, "bucket").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
+    centres = members.groupBy("bucket").agg(F.min(F.struct("set_id", "n_shingles")).alias("centre")).select("bucket", "centre.*").toDF("bucket", "a", "m")
+    stars = (members.join(centres, "bucket").where(f"a <> set_id and 100 * m >= {LEAST} * n_shingles and 100 * n_shingles >= {LEAST} * m")
+             .select("a", F.col("set_id").alias("b")).distinct())
     links = stored(verified(can_match(stars, classes).checkpoint(), classes, docs), "links")
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     for most in (1, None):
         joined = connected_components(links).toDF("set_id", "component")
         placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         apart = placed.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b")
-        rest = (placed.join(apart.select("bucket"), "bucket", "left_semi").join(classes.drop("doc_id", "marks"), "set_id")
+        rest = (placed.join(apart.select("bucket"), "bucket", "left_semi").join(classes.select("set_id", "counts"), "set_id")
                 .select("bucket", "set_id", "component", "n_shingles", "counts"))
         pairs = stored(search_buckets(rest, most).join(tried, ["a", "b"], "left_anti"), f"pairs-{most}")
         likely = can_match(pairs, classes).checkpoint()

@@ -50,6 +50,31 @@ def prefix(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return hashes[:length]
 
 
+def largest(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The largest of ``values[low:high]`` for each pair of bounds; -1 where that is empty."""
+    width = np.maximum(high - low, 0)
+    level = np.frexp(width)[1] - 1
+    result, step = np.full(len(low), -1), 1
+    for i in range(level.max(initial=-1) + 1):
+        rows = np.flatnonzero(level == i)
+        result[rows] = np.maximum(values[low[rows]], values[high[rows] - step])
+        values, step = np.maximum(values[:-step], values[step:]), 2 * step
+    return result
+
+
+def has_partner(group: np.ndarray, size: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Whether another set of the same group can be 80% alike, with rows sorted by group and size.
+
+    ``left`` counts the shingles from the shared one on; two sets have no more in common
+    than the smaller of the two counts, if that shingle is the first they share.
+    """
+    most = OF * left // LEAST + left - size
+    order = (group << 32) + size
+    low, high = np.searchsorted(group, group), np.searchsorted(order, (group << 32) + np.maximum(most, 0), "right")
+    own = np.arange(len(group))
+    return np.maximum(largest(most, low, np.minimum(own, high)), largest(most, own + 1, high)) >= size
+
+
 def group_counts(hashes: np.ndarray) -> np.ndarray:
     """How many shingles fall into each group; two to four a group, in a power of two groups.
 
