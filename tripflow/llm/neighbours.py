@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrow import map_batches, whole_groups
@@ -109,13 +110,21 @@ def nearest_of(ids, others, units, other_units, count: int, least=None, allowed=
                                       names=["node", "near", "likeness"])
 
 
-def neighbour_graph(nodes: DataFrame, count: int = 20, rounds: int = 2, orders: int = 8, offers: int = 4, seed: int = 7) -> DataFrame:
+def both_ways(edges: DataFrame, *more: Column) -> DataFrame:
+    """Each pair of the edges from both its ends; ``own`` where ``near`` is among the neighbours of ``node`` itself."""
+    there = edges.withColumn("own", F.lit(True))
+    back = there.withColumns({"node": F.col("near"), "near": F.col("node"), "own": F.lit(False)})
+    return there.union(back).groupBy("node", "near").agg(F.max("own").alias("own"), *more)
+
+
+def neighbour_graph(nodes: DataFrame, count: int = 20, orders: int = 8, offers: int = 4, seed: int = 7) -> DataFrame:
     """Each node's ``count`` nearest found, by NN-descent.
 
     In a round the neighbours of every node, in both directions, meet at it and are
     compared with each other: a neighbour's neighbour is likely near too. Pairs met before
-    are passed over. A node that very many others name takes a random part of them each
-    round. Rounds end early when under one edge in a thousand changes.
+    are passed over. A node takes all its own neighbours, and of very many others that name
+    it a random part each round. Rounds end when under one edge in a thousand changes, so
+    a larger table gets as many as it needs.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = first_graph(nodes, count, orders, seed).checkpoint()
@@ -131,10 +140,9 @@ def neighbour_graph(nodes: DataFrame, count: int = 20, rounds: int = 2, orders:
                 found = pa.Table.from_batches(out).combine_chunks().to_batches()
                 yield from found
 
-    for turn in range(rounds):
-        both = edges.select(F.col("node").alias("centre"), F.col("near").alias("vec_id"), "fresh").union(
-            edges.select("near", "node", "fresh")).groupBy("centre", "vec_id").agg(F.max("fresh").alias("fresh"))
-        some = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("fresh"), F.xxhash64("vec_id", F.lit(turn)), "vec_id"))
+    for turn in itertools.count():
+        both = both_ways(edges, F.max("fresh").alias("fresh")).select(F.col("node").alias("centre"), F.col("near").alias("vec_id"), "own", "fresh")
+        some = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("own"), F.desc("fresh"), F.xxhash64("vec_id", F.lit(turn)), "vec_id"))
         limits = edges.groupBy(F.col("node").alias("vec_id")).agg(
             F.when(F.count("*") == count, F.min("likeness")).otherwise(F.lit(-1.5)).cast("float").alias("least"))
         ready = nodes.select("vec_id", "unit").join(limits, "vec_id", "left").fillna(-1.5, ["least"])
@@ -148,16 +156,17 @@ def neighbour_graph(nodes: DataFrame, count: int = 20, rounds: int = 2, orders:
     return edges.select("node", "near", "likeness")
 
 
-def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int = 96, step: int = 24, rounds: int = 4) -> DataFrame:
+def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, count: int, width: int = 96) -> DataFrame:
     """The ``width`` nearest nodes found for each query (``query_id``, ``start``, ``wanted``).
 
     A search begins at its ``start`` node's neighbours. Each round it looks at the
-    neighbours of its ``step`` best nodes not yet looked at, and keeps the best. It ends when
-    all it keeps have been looked at, or after ``rounds``.
+    neighbours of its best nodes not yet looked at, until its ``width`` best have all been
+    looked at. Then it goes on with twice as many, until under one in fifty of the ``count``
+    best of all queries is new: a larger table needs a wider search. A node leads to all its own neighbours, and to a random
+    part of the others that name it where they are very many.
     """
-    ways = graph.select("node", "near").union(graph.select("near", "node")).distinct()
-    turn = F.row_number().over(Window.partitionBy("near").orderBy(F.xxhash64("node"), "node"))
-    ways = ways.withColumn("_turn", turn).where("_turn <= 64").select(F.col("near").alias("node"), F.col("node").alias("near")).checkpoint()
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("own"), F.xxhash64("near"), "near"))
+    ways = both_ways(graph).withColumn("_turn", turn).where("_turn <= 64").select("node", "near").checkpoint()
     nodes = nodes.select("vec_id", "unit")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,22 +177,28 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width:
 
     def rated(pairs: DataFrame) -> DataFrame:
         rows = pairs.join(nodes, "vec_id").join(queries.select("query_id", "wanted"), "query_id").select("query_id", "vec_id", "wanted", "unit")
-        return map_batches(rows, rate, "query_id long, vec_id long, likeness float").withColumn("seen", F.lit(False))
+        return map_batches(rows, rate, "query_id long, vec_id long, likeness float").withColumns({"seen": F.lit(False), "held": F.lit(False)})
 
     begin = queries.select("query_id", F.col("start").alias("node"))
     kept = rated(begin.join(ways, "node").select("query_id", F.col("near").alias("vec_id")).union(begin).distinct()).checkpoint()
-    order = F.row_number().over(Window.partitionBy("query_id").orderBy("seen", F.desc("likeness"), "vec_id"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("likeness"), "vec_id"))
-    for _ in range(rounds):
-        chosen = kept.withColumn("_order", order).withColumn("_now", ~F.col("seen") & (F.col("_order") <= step)).checkpoint()
+    order = F.row_number().over(Window.partitionBy("query_id").orderBy("seen", "_place"))
+    reach = width
+    while True:
+        ahead = ~F.col("seen") & (F.col("_place") <= reach) & (F.col("_order") <= reach // 4)
+        chosen = (kept.withColumn("_place", place).where(F.col("_place") <= 2 * reach)
+                  .withColumn("_order", order).withColumn("_now", ahead).checkpoint())
         now = chosen.where("_now")
         if now.isEmpty():
-            break
+            changed = chosen.where(F.col("_place") <= count).agg(F.avg((~F.col("held")).cast("int"))).first()[0]
+            if not changed or changed < 0.02:
+                return chosen.where(F.col("_place") <= width).select("query_id", "vec_id")
+            reach *= 2
+            kept = chosen.select("query_id", "vec_id", "likeness", "seen", (F.col("_place") <= count).alias("held"))
+            continue
         met = now.select("query_id", F.col("vec_id").alias("node")).join(ways, "node").select("query_id", F.col("near").alias("vec_id")).distinct()
         new = rated(met.join(chosen.select("query_id", "vec_id"), ["query_id", "vec_id"], "left_anti"))
-        old = chosen.select("query_id", "vec_id", "likeness", (F.col("seen") | F.col("_now")).alias("seen"))
-        kept = old.union(new).withColumn("_place", place).where(F.col("_place") <= width).drop("_place").checkpoint()
-    return kept.select("query_id", "vec_id")
+        kept = chosen.select("query_id", "vec_id", "likeness", (F.col("seen") | F.col("_now")).alias("seen"), "held").union(new)
 
 
 def nearest(vectors: DataFrame, is_query, count: int = 5) -> DataFrame:
@@ -201,7 +216,7 @@ def nearest(vectors: DataFrame, is_query, count: int = 5) -> DataFrame:
     nodes = stored.where("turn = 1")
     asked = points(vectors.where(is_query), 1 << 30).select(F.col("vec_id").alias("query_id"), "alike", F.col("unit").alias("wanted"), F.col("raw").alias("asked"))
     asked = asked.join(nodes.select("alike", F.col("vec_id").alias("start")), "alike").checkpoint()
-    found = greedy_search(asked, nodes, neighbour_graph(nodes))
+    found = greedy_search(asked, nodes, neighbour_graph(nodes), count)
     answers = (found.join(nodes.select("vec_id", "alike"), "vec_id").select("query_id", "alike")
                .join(stored.select("alike", "vec_id", "raw"), "alike").where("vec_id <> query_id")
                .join(asked.select("query_id", "asked"), "query_id").select("query_id", "vec_id", "asked", "raw"))
