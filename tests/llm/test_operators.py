@@ -147,6 +147,21 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got[12] == "text 2"
 
 
+def test_page_text_keeps_what_a_few_addresses_share(spark):
+    story = "<div>Menu of the site</div><div><p>one story</p><p>served often</p></div>"
+    marked = "<article><h1>title</h1><div>a list of facts</div></article>"
+    shared = "<div>Menu of the site</div><div>a passage of some pages</div><p>text %d</p>"
+    rows = [(i, f"http://a.example/{i}", story) for i in range(6)] + [(10 + i, f"http://b.example/{i}", marked) for i in range(6)]
+    rows += [(20 + i, f"http://c.example/{i}", shared % i if i < 6 else f"<div>Menu of the site</div><p>text {i}</p>") for i in range(20)]
+    rows += [(50 + i, f"http://d.example/{i}", f"{story}<i>seen {i} times</i>".replace("often", "often at many addresses")) for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "Menu of the site one story served often"
+    assert got[10] == "title a list of facts"
+    assert got[20] == "a passage of some pages text 0"
+    assert got[39] == "text 19"
+    assert got[50] == "one story served often at many addresses seen 0 times"
+
+
 def test_personal_data_rules_match_their_patterns():
     rng, judge = random.Random(5), pii.judge()
     parts = ["a", "b.c", "@", "..", "-", "+", "com", "1", "12", "255", "300", "4111111111111111", " ", "(555)", "é", "555-1234", "x@y.z"]

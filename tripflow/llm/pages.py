@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ TAG = re.compile(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi cite code em font i kbd label mark q s samp small span strong sub sup time u var".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split()) | INLINE
+PARAGRAPHS = frozenset("p blockquote pre".split())
+#: Characters from which a run of text counts as prose without a paragraph around it.
+LONG = 80
 CONTENT = frozenset(("article", "main"))
 ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
 #: Words in a class, id or role that mark parts which aren't the article.
@@ -32,11 +36,12 @@ UNWANTED = re.compile(
 
 
 class Element:
-    """An element of a page: its place in the source, and whether it lies in the marked article."""
-    __slots__ = ("name", "start", "end", "parent", "inside", "unwanted")
+    """An element of a page: its place in the source, and whether it lies in the marked article or an unwanted part."""
+    __slots__ = ("name", "start", "end", "parent", "inside", "unwanted", "hidden")
 
     def __init__(self, name, start, parent, inside, unwanted):
         self.name, self.start, self.end, self.parent, self.inside, self.unwanted = name, start, start, parent, inside, unwanted
+        self.hidden = unwanted or bool(parent and parent.hidden)
 
 
 def parse(source: str) -> tuple[list[Element], list[tuple[int, int, Element | None, bool]]]:
@@ -95,17 +100,50 @@ def subtree_hash(source: str, element: Element) -> int:
     return xxhash.xxh64_intdigest(source[element.start: element.end].encode("utf-8", "replace")) - (1 << 63)
 
 
+def shown_text(source: str, pieces) -> str:
+    """All text outside unwanted elements."""
+    return " ".join(" ".join(source[start:end] for start, end, element, _ in pieces if not (element and element.hidden)).split())
+
+
+def is_prose(element: Element | None, size: int) -> bool:
+    """Whether a run of ``size`` characters is a long one or stands in a paragraph."""
+    while element and element.name in INLINE:
+        element = element.parent
+    return size >= LONG or bool(element and element.name in PARAGRAPHS)
+
+
+def prose_sizes(source: str, pieces) -> Counter:
+    """Characters of prose in each element, and under None those of all text, without unwanted elements."""
+    sizes = Counter()
+    for start, end, element, _ in pieces:
+        size = len(source[start:end].strip())
+        if not size or element and element.hidden:
+            continue
+        sizes[None] += size
+        if is_prose(element, size):
+            while element:
+                sizes[element] += size
+                element = element.parent
+    return sizes
+
+
 def main_text(source: str, template: set[int]) -> str:
-    """Text outside unwanted and template elements; only the marked article's, where one is marked."""
+    """Text outside unwanted and template elements; only the marked article's, where one is marked.
+
+    An element whose prose is most of the page's text stays whole, even if it recurs.
+    """
     elements, pieces = parse(source)
     marked = any(e.inside and not e.unwanted for e in elements)
-    dropped = {None: marked}
+    sizes = prose_sizes(source, pieces) if template else {}
+    dropped, whole = {None: False}, {None: False}
     for e in elements:
-        above = dropped[e.parent] if e.parent or not marked else False
-        dropped[e] = above or e.unwanted or bool(template) and may_repeat(e) and subtree_hash(source, e) in template
+        recurs = bool(template) and not whole[e.parent] and may_repeat(e) and subtree_hash(source, e) in template
+        main = recurs and 2 * sizes[e] > sizes[None]
+        whole[e] = whole[e.parent] or main
+        dropped[e] = dropped[e.parent] or e.unwanted or recurs and not main
     out = []
     for start, end, element, gap in pieces:
-        if not dropped[element] and (not marked or element.inside):
+        if not dropped[element] and (not marked or element and element.inside):
             out += [" " if gap else "", html.unescape(source[start:end])]
         elif out:
             out.append(" ")
@@ -119,29 +157,34 @@ def host(url: Column) -> Column:
 def site_templates(pages: DataFrame, share: float, least: int) -> DataFrame:
     """For each host the hashes of elements found on at least ``least`` of its pages and ``share`` of them.
 
+    Pages of one host with the same text count once, so a page served under many addresses
+    makes no template.
     A page has few elements besides its prose, so a host has at most that many over ``share``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, hashes = [], []
+            hosts, texts, hashes = [], [], []
             for name, source in zip(batch.column("_host").to_pylist(), batch.column("html").to_pylist()):
-                own = {subtree_hash(source, e) for e in parse(source)[0] if may_repeat(e)} if source else ()
+                elements, pieces = parse(source or "")
+                own = {subtree_hash(source, e) for e in elements if may_repeat(e)}
+                texts += [xxhash.xxh64_intdigest(shown_text(source or "", pieces).encode("utf-8", "replace")) - (1 << 63)] * (len(own) + 1)
                 hosts += [name] * (len(own) + 1)
                 hashes += [None, *own]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], names=["_host", "_hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(texts, pa.int64()), pa.array(hashes, pa.int64())],
+                                             names=["_host", "_text", "_hash"])
 
-    counts = (map_batches(pages.select(host(F.col("url")).alias("_host"), "html"), run, "_host string, _hash long")
-              .groupBy("_host", "_hash").agg(F.count("*").alias("_pages")))
+    counts = (map_batches(pages.select(host(F.col("url")).alias("_host"), "html"), run, "_host string, _text long, _hash long")
+              .groupBy("_host", "_hash").agg(F.count_distinct("_text").alias("_pages")))
     whole = counts.where("_hash is null").select("_host", F.col("_pages").alias("_all"))
     return (counts.where((F.col("_hash").isNotNull()) & (F.col("_pages") >= least)).join(whole, "_host")
             .where(F.col("_pages") >= F.col("_all") * share)
             .groupBy("_host").agg(F.collect_list("_hash").alias("_template")))
 
 
-def extract_text(pages: DataFrame, share: float = 0.05, least: int = 5) -> DataFrame:
+def extract_text(pages: DataFrame, share: float = 0.5, least: int = 5) -> DataFrame:
     """Add ``text``: each page's main text, from the whole ``html``.
 
-    Elements whose source recurs on many pages of a host are its template and go, as
+    Elements whose source recurs on half of a host's different pages are its template and go, as
     do menus, footers, adverts, forms, scripts and comments by their tags and names. The
     prose of a marked article stays even where pages share it. A null, empty or
     textless page gets an empty text; pages without a host share one template. The
