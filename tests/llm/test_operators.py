@@ -162,6 +162,16 @@ def test_page_text_keeps_what_a_few_addresses_share(spark):
     assert got[50] == "one story served often at many addresses seen 0 times"
 
 
+def test_page_text_is_not_lost_to_comments_and_teasers_marked_as_articles(spark):
+    # the comments are made up
+    body = "<div><p>the story itself</p></div>"
+    around = ['<article class="comment"><p>me too</p></article>', '<section id="comments"><article><p>me too</p></article></section>',
+              '<article class="teaser-card"><p>read on</p></article>', "<article><p>read on</p></article>"]
+    rows = [(i, f"http://{i}.example/", body + a) for i, a in enumerate(around)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "the story itself", 1: "the story itself", 2: "the story itself read on", 3: "the story itself read on"}
+
+
 def test_personal_data_rules_match_their_patterns():
     rng, judge = random.Random(5), pii.judge()
     parts = ["a", "b.c", "@", "..", "-", "+", "com", "1", "12", "255", "300", "4111111111111111", " ", "(555)", "é", "555-1234", "x@y.z"]

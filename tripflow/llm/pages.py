@@ -34,6 +34,9 @@ UNWANTED = re.compile(
     r"""|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|share|social|related|newsletter|subscribe|popup|modal|login"""
     r"""|search|comments?|replies|disqus|complementary|contentinfo)(?![a-z])""", re.I).search
 
+#: Words in a class or id that mark an article as a short pointer to another page.
+TEASER = re.compile(r"""(?:class|id)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:teasers?|cards?|tiles?|previews?|excerpts?|snippets?)(?![a-z])""", re.I).search
+
 
 class Element:
     """An element of a page: its place in the source, and whether it lies in the marked article or an unwanted part."""
@@ -79,10 +82,11 @@ def parse(source: str) -> tuple[list[Element], list[tuple[int, int, Element | No
                 close(depth, tag.start())
         if name not in VOID:
             parent = stack[-1] if stack else None
-            inside = name in CONTENT or bool(parent and parent.inside)
-            element = Element(name, tag.start(), parent, inside,
-                              name in ASIDE or name == "header" and not inside
-                              or name not in ("html", "body") and bool(UNWANTED(tag["attributes"])))
+            unwanted = (name in ASIDE or name == "header" and not any(e.name in CONTENT for e in stack)
+                        or name not in ("html", "body") and bool(UNWANTED(tag["attributes"])))
+            inside = bool(parent and parent.inside) or (
+                name in CONTENT and not unwanted and not (parent and parent.hidden) and not TEASER(tag["attributes"]))
+            element = Element(name, tag.start(), parent, inside, unwanted)
             elements.append(element)
             stack.append(element)
     if at < len(source):
@@ -130,10 +134,11 @@ def prose_sizes(source: str, pieces) -> Counter:
 def main_text(source: str, template: set[int]) -> str:
     """Text outside unwanted and template elements; only the marked article's, where one is marked.
 
+    Reader comments, teasers and articles in unwanted parts don't mark a page, nor do
+    articles with less text than the prose outside them.
     An element whose prose is most of the page's text stays whole, even if it recurs.
     """
     elements, pieces = parse(source)
-    marked = any(e.inside and not e.unwanted for e in elements)
     sizes = prose_sizes(source, pieces) if template else {}
     dropped, whole = {None: False}, {None: False}
     for e in elements:
@@ -141,6 +146,14 @@ def main_text(source: str, template: set[int]) -> str:
         main = recurs and 2 * sizes[e] > sizes[None]
         whole[e] = whole[e.parent] or main
         dropped[e] = dropped[e.parent] or e.unwanted or recurs and not main
+    within = around = 0
+    for start, end, element, _ in pieces:
+        size = 0 if dropped[element] else len(source[start:end].strip())
+        if element and element.inside:
+            within += size
+        elif size and is_prose(element, size):
+            around += size
+    marked = within > 0 and within >= around
     out = []
     for start, end, element, gap in pieces:
         if not dropped[element] and (not marked or element and element.inside):
