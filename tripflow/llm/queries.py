@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, credentials, mixing, near_copies, neighbours, pages, pii, spots, token_counts, toxicity
+from tripflow.llm import bpe, centroids, credentials, mixing, near_copies, neighbours, pages, pii, spots, token_counts, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -101,3 +101,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.train(docs, read(spark, root, "labels")))
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.CUT).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings, with each vector's distance and how tight its cluster is."""
+    return centroids.centroid_clusters(read(spark, root, "embeddings"))
