@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, centroids, credentials, mixing, near_copies, neighbours, pages, pii, spots, token_counts, toxicity
+from tripflow.llm import bpe, centroids, credentials, languages, mixing, near_copies, neighbours, pages, pii, spots, token_counts, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -106,3 +106,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Eight clusters of the embeddings, with each vector's distance and how tight its cluster is."""
     return centroids.centroid_clusters(read(spark, root, "embeddings"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, by a model that never saw the held-out quarter's languages."""
+    docs = read(spark, root, "documents")
+    known = docs.where(~languages.held_out(F.col("doc_id")))
+    guessed = languages.predict(docs.select("doc_id", "text"), languages.train(known))
+    return guessed.select("doc_id", languages.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
