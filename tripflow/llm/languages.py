@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrow import map_batches, with_columns
-from tripflow.llm.text import PUNCTUATION, Block, Hasher, blocks, mix, words
+from tripflow.llm.text import PUNCTUATION, Block, Hasher, blocks, mix, ragged, words
 from tripflow.session import work_dir
 
 LONGEST = 4
@@ -35,12 +35,6 @@ class Found(NamedTuple):
     texts: np.ndarray
 
 
-def ragged(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers ``start, start + 1, ...`` of each row, and the row each belongs to."""
-    rows = np.repeat(np.arange(len(starts)), counts)
-    return starts[rows] + np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts), rows
-
-
 def letter_words(block: Block, hasher: Hasher) -> Found:
     """Words with an ASCII letter or a character beyond ASCII."""
     found = words(block, PUNCTUATION)

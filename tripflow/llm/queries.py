@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, centroids, credentials, languages, mixing, near_copies, neighbours, pages, pii, spots, token_counts, toxicity
+from tripflow.llm import (alignment, bpe, centroids, credentials, languages, mixing, near_copies, neighbours, pages, pii, spots,
+                          token_counts, toxicity)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -114,3 +115,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     known = docs.where(~languages.held_out(F.col("doc_id")))
     guessed = languages.predict(docs.select("doc_id", "text"), languages.train(known))
     return guessed.select("doc_id", languages.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its links are in all of them."""
+    return alignment.align(read(spark, root, "documents"))
