@@ -10,10 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 PACKAGE = Path(__file__).resolve().parent.parent
+#: What a batch is cut into, so a task's memory follows this or its longest text.
+SLICE_BYTES = 2 << 20
 _sent: set[str] = set()
 
 
@@ -33,6 +36,17 @@ def add_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordB
                                       names=[batch.schema.names[i] for i in kept] + [name])
 
 
+def slices(batches: Iterator[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into rows whose ``name`` column, text or binary, holds about ``SLICE_BYTES`` in all."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def map_batches(frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: T.StructType | str) -> DataFrame:
     send_package(frame.sparkSession)
@@ -40,14 +54,15 @@ def map_batches(frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def with_columns(frame: DataFrame, columns: Callable[[pa.RecordBatch], list], kinds: dict[str, T.DataType | str]) -> DataFrame:
-    """Add columns that ``columns`` makes from each batch, in the order of ``kinds``.
+    """Add columns that ``columns`` makes from a few MB of rows at a time, in the order of ``kinds``.
 
     Columns that already have these names are replaced.
     """
     kept = frame.drop(*kinds)
+    has_text = "text" in kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches) if has_text else batches:
             for name, column in zip(kinds, columns(batch)):
                 batch = add_column(batch, name, column)
             yield batch

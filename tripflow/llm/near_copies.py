@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrow import map_batches, whole_groups
+from tripflow.llm.arrow import map_batches, slices, whole_groups
 from tripflow.llm.components import connected_components
 from tripflow.llm.shingles import LEAST, OF, fold, group_counts, has_partner, marks, most_common, needed, prefix, shingle_sets
 from tripflow.llm.text import mix
@@ -25,8 +25,8 @@ from tripflow.session import work_dir
 
 #: A shingle in more than one of so many documents counts as frequent.
 FREQUENT = 2000
-#: Up to so many ids (some tens of MB) are sent to all executors; more are joined by shuffling.
-SENT_IDS = 1_000_000
+#: Shingles whose copies are counted together, some tens of MB of them.
+COUNTED = 3_000_000
 LEAF = 16
 
 
@@ -34,38 +34,62 @@ def signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def set_name(shingles: np.ndarray) -> int | None:
+    """The class of a text: a hash of its whole set, null without words."""
+    return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
+
+
+def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Shingles of several documents that more than one in ``FREQUENT`` of them, and more than one, hold."""
+    every = np.concatenate([np.empty(0, np.uint64), *sets])
+    every.sort()
+    often = max(1, len(sets) // FREQUENT)
+    found = np.unique(every[often:][every[often:] == every[:-often]])
+    counts = np.searchsorted(every, found, "right") - np.searchsorted(every, found)
+    return pa.RecordBatch.from_arrays([pa.array(signed(found)), pa.array(counts)], names=["shingle", "found"])
+
+
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
     """Shingles that more than one in ``FREQUENT`` documents hold, from counts over all of them.
 
-    Such a shingle is as frequent in at least one batch, so each batch reports only its
-    own. As documents hold a bounded number of shingles on average, few can be frequent.
+    Such a shingle is as frequent in at least some parts of a task's documents, so each
+    part reports only its own. As documents hold a bounded number of shingles on average,
+    few can be frequent. Results don't depend on which are: they only order the keys.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text")))
-            found, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            often = counts > max(1, len(sets) // FREQUENT)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(found[often])), pa.array(counts[often])], names=["shingle", "found"])
+        sets, size = [], 0
+        for batch in slices(batches):
+            for own in shingle_sets(batch.column("text")):
+                sets.append(own)
+                size += len(own)
+            if size >= COUNTED:
+                yield repeated(sets)
+                sets, size = [], 0
+        yield repeated(sets)
 
     counts = map_batches(texts.select("text"), run, "shingle long, found long").groupBy("shingle").agg(F.sum("found").alias("found"))
     least = max(20, texts.count() // FREQUENT)
     return np.sort(counts.where(F.col("found") >= least).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def row_id() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """Each document's class (``set_id``, null without words), set size, prefix keys and group counts.
 
-    Of the documents of a class only the first one in a task carries keys and counts, so
+    ``row_id`` tells rows apart by id and text, where an id is null or repeated. Of the documents of a class only the first one in a task carries keys and counts, so
     large groups of copies stay small in what follows.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             ids, sizes, keys, counts, held = [], [], [], [], []
             for own in shingle_sets(batch.column("text")):
-                name = xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
+                name = set_name(own)
                 first = name is not None and name not in seen
                 seen.add(name)
                 ids.append(name)
@@ -74,12 +98,12 @@ def signatures(docs: DataFrame) -> DataFrame:
                 counts.append(group_counts(own).tobytes() if first else None)
                 held.append(marks(own).tobytes() if first else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column("doc_id"), batch.column("row_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary()), pa.array(held, pa.binary())],
-                names=["doc_id", "set_id", "n_shingles", "keys", "counts", "marks"])
+                names=["doc_id", "row_id", "set_id", "n_shingles", "keys", "counts", "marks"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run,
-                       "doc_id long, set_id long, n_shingles long, keys array<long>, counts binary, marks binary")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), row_id().alias("row_id"), "text"), run,
+                       "doc_id long, row_id long, set_id long, n_shingles long, keys array<long>, counts binary, marks binary")
 
 
 def buckets(signed_docs: DataFrame) -> DataFrame:
@@ -183,26 +207,24 @@ def search_buckets(members: DataFrame, most: int | None) -> DataFrame:
     return map_batches(members.repartition("bucket").sortWithinPartitions("bucket"), run, "a long, b long").distinct()
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids; a list short enough is sent to where the documents are."""
-    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """The pairs whose whole sets are at least 80% alike, from the texts of one document of each class.
 
-
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are at least 80% alike, from the texts of one document of each class."""
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
-              .select("doc_id").distinct().checkpoint())
-    texts = with_ids(docs.select(F.col("doc_id").cast("long"), "text"), wanted)
+    The list of documents to read is stored in ``folder``, so Spark knows its size and
+    sends it to where the documents are while it is short.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id").select("row_id").distinct()
+    wanted.write.parquet(folder)
+    texts = docs.select(row_id().alias("row_id"), "text").join(docs.sparkSession.read.parquet(folder), "row_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets(batch.column("text")))
-            ids = [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_name, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              names=["set_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "x"):
             good = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
@@ -228,6 +250,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     listing their pairs. At last all classes still apart are searched for. Set sizes, classes and buckets are stored below
     ``spark.checkpoint.dir``.
     """
+    return grouped(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def grouped(docs: DataFrame) -> DataFrame:
+    """The rows of ``near_copies`` with their ``row_id`` and ``component``, null without words."""
     spark = docs.sparkSession
     folder = work_dir(spark, "near-copies")
 
@@ -238,12 +265,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     own = stored(signatures(docs), "signatures")
     members = stored(buckets(own), "buckets")
     shared = members.select("set_id").distinct()
-    classes = stored(own.where("counts is not null").select("set_id", "doc_id", "n_shingles", "counts", "marks")
+    classes = stored(own.where("counts is not null").select("set_id", "row_id", "n_shingles", "counts", "marks")
                      .join(shared, "set_id", "left_semi").dropDuplicates(["set_id"]), "classes")
     centres = members.groupBy("bucket").agg(F.min(F.struct("set_id", "n_shingles")).alias("centre")).select("bucket", "centre.*").toDF("bucket", "a", "m")
     stars = (members.join(centres, "bucket").where(f"a <> set_id and 100 * m >= {LEAST} * n_shingles and 100 * n_shingles >= {LEAST} * m")
              .select("a", F.col("set_id").alias("b")).distinct())
-    links = stored(verified(can_match(stars, classes).checkpoint(), classes, docs), "links")
+    links = stored(verified(can_match(stars, classes).checkpoint(), classes, docs, f"{folder}/read"), "links")
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     for most in (1, None):
         joined = connected_components(links).toDF("set_id", "component")
@@ -253,24 +280,28 @@ def near_copies(docs: DataFrame) -> DataFrame:
                 .select("bucket", "set_id", "component", "n_shingles", "counts"))
         pairs = stored(search_buckets(rest, most).join(tried, ["a", "b"], "left_anti"), f"pairs-{most}")
         likely = can_match(pairs, classes).checkpoint()
-        links = links.union(stored(verified(likely, classes, docs), f"links-{most}"))
+        links = links.union(stored(verified(likely, classes, docs, f"{folder}/read-{most}"), f"links-{most}"))
         tried = tried.union(pairs)
     joined = connected_components(links).toDF("set_id", "component")
-    placed = own.select("doc_id", "set_id", "n_shingles").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = own.select("doc_id", "row_id", "set_id", "n_shingles").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return placed.join(smallest, "component", "left").select("doc_id", "row_id", "component", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies: the one with the smallest ``doc_id``.
 
-    Where rows repeat an id with the same text, one of them stays. Documents without an id
-    all stay, as do those without words.
+    One with an id goes before one without. Of different texts under that id, the first by
+    a hash of the text stays. Texts without words are no copies of each other, but rows that
+    repeat both id and text count as one.
     """
-    folder = work_dir(docs.sparkSession, "chosen")
-    near_copies(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("found")).write.parquet(folder)
-    chosen = docs.sparkSession.read.parquet(folder)
-    kept = with_ids(docs, chosen.select("doc_id"))
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "chosen")
+    rows = grouped(docs).groupBy("component", "row_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("found"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_last"), "doc_id", "row_id", "found")).alias("first")
+    (rows.groupBy("component", F.when(F.col("component").isNull(), F.col("row_id")).alias("_alone")).agg(first)
+     .select("first.row_id", "first.found").write.parquet(folder))
+    chosen = spark.read.parquet(folder)
+    kept = docs.withColumn("_row", row_id()).join(chosen.select(F.col("row_id").alias("_row")), "_row", "left_semi")
     if not chosen.where("found > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+        kept = kept.dropDuplicates(["_row"])
+    return kept.select(*docs.columns)

@@ -103,7 +103,7 @@ def most_common(a: bytes, size_a: int, b: bytes, size_b: int) -> int:
 
 def fold(counts: np.ndarray, groups: int) -> np.ndarray:
     """The counts for fewer groups."""
-    return counts.reshape(groups, -1).sum(axis=1, dtype=np.uint16)
+    return counts.reshape(groups, -1).sum(axis=1, dtype=np.uint32)
 
 
 def needed(a, b):
