@@ -27,7 +27,8 @@ CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\t-\r \x85\xa0\u1680\u2000-\u200
 LATIN = {"L": "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "N": "0-9\xb2\xb3\xb9\xbc-\xbe", "S": r"\t-\r \x85\xa0"}
 NO_PAIR = 1 << 30
 SHORT = 256
-REMEMBERED = 400_000
+#: Of the words encoded last so many stay known, some ten MB, and as many before them.
+REMEMBERED = 60_000
 BEYOND_LATIN = re.compile(r"[^\x00-\xff]").search
 
 
@@ -43,6 +44,25 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Recent(dict):
+    """What was used last: when full, only what is asked for again stays."""
+
+    def __init__(self):
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is not None:
+            self.keep(key, value)
+        return value
+
+    def keep(self, key, value) -> None:
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+
+
 class Vocabulary:
     """Pieces and merge ranks of a vocabulary file, with the words encoded last."""
 
@@ -66,8 +86,7 @@ class Vocabulary:
         every, latin = regex.compile(SPLIT.format(**CLASSES)), re.compile(SPLIT.format(**LATIN))
         self.find_any, self.find_latin = every.findall, latin.findall
         self.scan_any, self.scan_latin = every.finditer, latin.finditer
-        self.known: dict[str, bytes] = {}
-        self.counts: dict[str, int] = {}
+        self.known, self.counts = Recent(), Recent()
 
     def encode_word(self, word: bytes) -> list[int]:
         if len(word) > SHORT:
@@ -117,11 +136,10 @@ class Vocabulary:
         """Token ids of a text without special tokens, as 32-bit integers end to end."""
         known, out = self.known, []
         for word in self.split(text):
-            ids = known.get(word)
+            ids = known[word]
             if ids is None:
                 ids = array("i", self.encode_word(word.encode("utf-8", "replace"))).tobytes()
-                if len(known) < REMEMBERED:
-                    known[word] = ids
+                known.keep(word, ids)
             out.append(ids)
         return b"".join(out)
 
@@ -158,6 +176,11 @@ def vocabulary(shared: Broadcast) -> Vocabulary:
     return _loaded[key]
 
 
+def token_column(packed: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Add ``token_ids``: the token ids of each whole ``text``.
 
@@ -167,9 +190,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         own = vocabulary(shared)
-        packed = [own.encode(text or "") for text in batch.column("text").to_pylist()]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))]
+        return [token_column([own.encode(text or "") for text in batch.column("text").to_pylist()])]
 
     return with_columns(docs, columns, {"token_ids": "array<int>"})
 
@@ -185,3 +206,15 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
         return [pa.array([own.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())]
 
     return with_columns(encoded, columns, {"decoded": "string"})
+
+
+def round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Add both ``token_ids`` and ``decoded``, as ``decode(encode(docs))`` does, in one pass over the texts."""
+    shared = share_vocabulary(docs.sparkSession, path)
+
+    def columns(batch: pa.RecordBatch) -> list[pa.Array]:
+        own = vocabulary(shared)
+        packed = [own.encode(text or "") for text in batch.column("text").to_pylist()]
+        return [token_column(packed), pa.array([own.decode(np.frombuffer(p, np.int32).tolist()) for p in packed], pa.string())]
+
+    return with_columns(docs, columns, {"token_ids": "array<int>", "decoded": "string"})

@@ -74,7 +74,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
         for batch in batches:
             known = batch.column("lang").dictionary_encode()
             langs, codes = known.dictionary, known.indices.to_numpy()
-            for block in blocks(batch.column("text"), 8 << 20):
+            for block in blocks(batch.column("text")):
                 hasher = Hasher(block.data)
                 found = letter_words(block, hasher)
                 own = codes[block.first + found.texts]

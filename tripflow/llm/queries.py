@@ -47,7 +47,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of their decoded text."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs).drop("text"))
+    coded = bpe.round_trip(docs).drop("text")
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
                         sha256(F.col("decoded")).alias("decoded_sha256"))

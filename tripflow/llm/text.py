@@ -109,7 +109,7 @@ class Hasher:
     """Hashes any span of a block in constant time, after one pass over its bytes."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = _powers(1 << max(20, int(len(data) + 1).bit_length()))
+        up, self.down = _powers(1 << max(20, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_letters()[data] * up[: len(data)], out=self.sums[1:])
 

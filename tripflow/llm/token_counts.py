@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tripflow.llm.arrow import map_batches
-from tripflow.llm.bpe import BEYOND_LATIN, REMEMBERED, Vocabulary, share_vocabulary, vocabulary
+from tripflow.llm.arrow import map_batches, slices
+from tripflow.llm.bpe import BEYOND_LATIN, Vocabulary, share_vocabulary, vocabulary
 
 #: A word's end can depend on this many characters after it.
 LOOKAHEAD = 2
@@ -41,11 +41,10 @@ class CountTree:
 
     def count(self, word: str) -> int:
         known = self.own.counts
-        found = known.get(word)
+        found = known[word]
         if found is None:
             found = len(self.own.encode_word(word.encode("utf-8", "replace")))
-            if len(known) < REMEMBERED:
-                known[word] = found
+            known.keep(word, found)
         return found
 
     def leaf_at(self, place: int) -> tuple[int, int]:
@@ -104,7 +103,7 @@ def count_edited(docs: DataFrame, path: str | None = None) -> DataFrame:
     shared = share_vocabulary(docs.sparkSession, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             edits, rows = batch.column("edits"), []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 tree = CountTree(text or "", vocabulary(shared))
