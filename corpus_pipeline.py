@@ -33,7 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))))
+    coded = bpe.round_trip(docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")))
     return coded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                         (F.col("decoded") == F.col("text")).alias("exact"))
 
