@@ -24,9 +24,14 @@ PAYLOAD = ("fare_amount", "tip_amount", "total_amount", "trip_distance",
            "passenger_count", "payment_type")
 
 
-def dedupe_trips(typed: DataFrame) -> DataFrame:
-    """Keep one row per (taxi_type, year, month, pickup, dropoff, PU, DO); NULL equals NULL."""
-    best = F.max(F.struct(*[F.col(c) for c in PAYLOAD])).alias("_best")
-    deduped = typed.groupBy(*GROUP_KEY).agg(best)
+def dedupe_trips(typed: DataFrame, copies: str | None = None) -> DataFrame:
+    """Keep one row per (taxi_type, year, month, pickup, dropoff, PU, DO); NULL equals NULL.
+
+    ``copies`` names a column to add, with how many rows each kept one stands for.
+    """
+    found = [F.max(F.struct(*[F.col(c) for c in PAYLOAD])).alias("_best")]
+    if copies:
+        found.append(F.count(F.lit(1)).alias(copies))
+    deduped = typed.groupBy(*GROUP_KEY).agg(*found)
     cols = [F.col(f"_best.{c}").alias(c) if c in PAYLOAD else F.col(c) for c in TYPED_COLUMNS]
-    return deduped.select(*cols)
+    return deduped.select(*cols, *([copies] if copies else []))

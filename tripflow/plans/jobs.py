@@ -18,8 +18,9 @@ from tripflow.operators.dedupe import dedupe_trips as dedupe_op
 from tripflow.operators.enrich import with_zones
 from tripflow.operators.features import add_trip_features
 from tripflow.operators.validate import keep_valid, label_failures
-from tripflow.plans import analytics, checks, landing, marts as marts_mod, reports
+from tripflow.plans import analytics, checks, coverage, landing, marts as marts_mod, reports
 from tripflow.plans import silver as silver_mod
+from tripflow.plans.catch_up import catch_up
 from tripflow.plans.context import TripLayers
 from tripflow.plans.refresh import monthly_refresh as run_monthly_refresh
 from tripflow.plans.staging import publish_staging_view
@@ -168,6 +169,32 @@ def preview_silver(spark: SparkSession, root: str, silver: str | None = None) ->
     return (read_silver(spark, silver) if silver else layers(spark, root).silver()).limit(10)
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected trips per source, landing month and rule, with example keys, from the stored quarantine."""
+    path = work_dir(spark, "rejected")
+    silver_mod.store_rejected(layers(spark, root).raw_by_source, path)
+    schema = "taxi_type string, reason string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, year string, month string"
+    return silver_mod.rejected_summary(spark.read.schema(schema).parquet(path))
+
+
+def catch_up_months(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Add every landed month that the tables below ``home`` lack, older layouts included."""
+    tables_by_source = tables.landed_tables(spark, root, "yellow", "green")
+    return catch_up(spark, tables_by_source, layers(spark, root).zones, home or work_dir(spark, "home"))
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed month's columns as its files spell and type them, and which of them drift."""
+    return coverage.schema_drift(tables.landed_tables(spark, root, "yellow", "green", "fhv"))
+
+
+def landing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's month got: requested, files listed, rows landed, rows in Silver."""
+    lay = layers(spark, root)
+    return coverage.landing_gaps(lay.raw(tables.INGEST_REQUESTS), lay.raw(tables.BRONZE_OBJECTS),
+                                 lay.raw_by_source | {"fhv": lay.fhv_raw}, lay.silver())
+
+
 def drop_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows per source and period by outcome: kept, duplicate or first failing rule."""
     return silver_mod.drop_reasons(layers(spark, root).raw_by_source)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.dedupe import dedupe_trips
@@ -82,21 +82,34 @@ def drop_reasons(raw_by_source: dict[str, DataFrame],
                  periods: Iterable[Period] | None = None) -> DataFrame:
     """Landed rows per (taxi_type, year, month, reason): kept, duplicate or first failing rule.
 
-    Raw and deduplicated counts come from the same typed bag; duplicates are
-    raw rows minus distinct keys.
+    Each deduplicated trip carries its number of copies, so the landed tables are read once.
     """
-    typed = typed_sources(raw_by_source, periods)
-    raw_counts = typed.groupBy("taxi_type", "year", "month").agg(F.count(F.lit(1)).alias("raw_rows"))
-    labelled = label_failures(dedupe_trips(typed)).withColumn(
-        "reason", F.coalesce(F.col("reason"), F.lit("kept")))
-    by_reason = labelled.groupBy("taxi_type", "year", "month", "reason").agg(
-        F.count(F.lit(1)).alias("rows"))
-    deduped = by_reason.groupBy("taxi_type", "year", "month").agg(F.sum("rows").alias("dedup_rows"))
-    dups = (raw_counts.join(deduped, ["taxi_type", "year", "month"], "left")
-            .select("taxi_type", "year", "month", F.lit("duplicate").alias("reason"),
-                    (F.col("raw_rows") - F.coalesce(F.col("dedup_rows"), F.lit(0))).alias("rows")))
-    out = by_reason.unionByName(dups).filter(F.col("rows") > 0)
-    return out.select("taxi_type", "year", "month", "reason", F.col("rows").cast("bigint"))
+    labelled = label_failures(dedupe_trips(typed_sources(raw_by_source, periods), copies="_copies"))
+    group = ("taxi_type", "year", "month")
+    counts = labelled.groupBy(*group, F.coalesce("reason", F.lit("kept")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("_copies") - 1).alias("_more"))
+    both = F.array(F.struct("reason", "rows"), F.struct(F.lit("duplicate").alias("reason"), F.col("_more").alias("rows")))
+    return (counts.select(*group, F.explode(both).alias("_part")).groupBy(*group, "_part.reason")
+            .agg(F.sum("_part.rows").alias("rows")).where("rows > 0"))
+
+
+def store_rejected(raw_by_source: dict[str, DataFrame], path: str) -> None:
+    """Write the trips that cleaning rejects, with all columns and ``reason``, by landing month."""
+    labelled = label_failures(dedupe_trips(typed_sources(raw_by_source)))
+    labelled.where("reason is not null").write.mode("overwrite").partitionBy("year", "month").parquet(path)
+
+
+def rejected_summary(rejected: DataFrame, examples: int = 3) -> DataFrame:
+    """Rejected trips per source, landing month and reason, with a few trip keys to look at.
+
+    Every task passes on no more than ``examples`` trips of a group, so a rule that rejects
+    most rows costs no more than a rare one.
+    """
+    group = ("taxi_type", "year", "month", "reason")
+    turn = F.row_number().over(Window.partitionBy(*group).orderBy(*TRIP_KEY))
+    shown = (rejected.select(*group, *TRIP_KEY).withColumn("_turn", turn).where(F.col("_turn") <= examples)
+             .groupBy(*group).agg(F.collect_list(F.struct(*TRIP_KEY)).alias("examples")))
+    return rejected.groupBy(*group).agg(F.count(F.lit(1)).alias("rows")).join(shown, list(group)).select(*group, "rows", "examples")
 
 
 # ---------------------------------------------------------------------------

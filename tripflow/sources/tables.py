@@ -18,6 +18,12 @@ FHV = "fhv_trips"
 ZONES = "taxi_zones"
 BRONZE_OBJECTS = "bronze_objects"
 INGEST_REQUESTS = "ingest_requests"
+#: All tables that hold landed months of a source; older ones are stored in other layouts.
+LANDED_TABLES = {
+    "yellow": ("yellow_trips_2023", "yellow_trips_2024", YELLOW),
+    "green": ("green_trips_2023", "green_trips_2024", GREEN),
+    "fhv": (FHV,),
+}
 
 Period = tuple[str, str]
 
@@ -27,6 +33,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def landed_tables(spark: SparkSession, root: str, *sources: str) -> dict[str, list[DataFrame]]:
+    """The landed tables of each source, as they are stored."""
+    return {s: [read_table(spark, root, name) for name in LANDED_TABLES[s]] for s in sources}
+
+
 def sql_text(value: str) -> str:
     """``value`` as a SQL string literal."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
