@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tripflow.plans.silver import silver_rows
 from tripflow.sources.silver_store import read_silver
 from tripflow.sources.zones import read_zones
-from tripflow.streaming.silver_stream import (StreamPaths, StreamSource, hourly_counts, read_counts,
-                                              start_silver_stream)
+from tripflow.sources.bronze import typed_bronze
+from tripflow.streaming.silver_stream import (StreamPaths, StreamSource, _process_batch, hourly_counts,
+                                              read_counts, start_silver_stream)
 
 PERIODS = ("2025-11", "2025-12", "2026-01")
 
@@ -34,7 +35,7 @@ def test_stream_matches_batch_after_restart(spark, sf001, scratch, inputs):
     yellow, green, waves = inputs
     zones = read_zones(spark.read.parquet(f"{sf001}/taxi_zones.parquet"))
     paths = StreamPaths(silver=f"{scratch}/silver", counts=f"{scratch}/counts",
-                        landed=f"{scratch}/landed", checkpoint=f"{scratch}/checkpoint")
+                        survivors=f"{scratch}/survivors", checkpoint=f"{scratch}/checkpoint")
     sources = [StreamSource("yellow", f"{scratch}/in/yellow", yellow.schema),
                StreamSource("green", f"{scratch}/in/green", green.schema)]
     for (name, w), df in waves.items():
@@ -64,7 +65,7 @@ def test_stream_empties_a_month_whose_rows_all_lose(spark, sf001, scratch):
     yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet").filter("year = '2025' AND month = '04'")
     zones = read_zones(spark.read.parquet(f"{sf001}/taxi_zones.parquet"))
     paths = StreamPaths(silver=f"{scratch}/silver", counts=f"{scratch}/counts",
-                        landed=f"{scratch}/landed", checkpoint=f"{scratch}/checkpoint")
+                        survivors=f"{scratch}/survivors", checkpoint=f"{scratch}/checkpoint")
     sources = [StreamSource("yellow", f"{scratch}/in/yellow", yellow.schema)]
     yellow.write.mode("append").parquet(f"{scratch}/in/yellow")
     start_silver_stream(spark, sources, zones, paths).awaitTermination()
@@ -74,3 +75,18 @@ def test_stream_empties_a_month_whose_rows_all_lose(spark, sf001, scratch):
     start_silver_stream(spark, sources, zones, paths).awaitTermination()
     assert read_silver(spark, paths.silver).count() == 0
     assert read_counts(spark, paths).count() == 0
+
+
+def test_a_replayed_batch_starts_from_what_came_before_it(spark, sf0001, scratch):
+    """Batches that ran in full are run again, as after a stop before their commit."""
+    yellow = spark.read.parquet(f"{sf0001}/yellow_trips.parquet").filter("year = '2025'")
+    zones = read_zones(spark.read.parquet(f"{sf0001}/taxi_zones.parquet"))
+    paths = StreamPaths(silver=f"{scratch}/silver", counts=f"{scratch}/counts",
+                        survivors=f"{scratch}/survivors", checkpoint=f"{scratch}/checkpoint")
+    typed = typed_bronze(yellow, "yellow")
+    parts = [typed.filter(F.abs(F.hash(*typed.columns)) % 3 == i) for i in range(3)]
+    for epoch, part in ((0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2]), (2, parts[2])):
+        _process_batch(part, epoch, zones, paths)
+        stored = spark.read.parquet(paths.survivors).filter("epoch = %d" % epoch).count()
+        assert 0 < stored <= typed.count()
+    assert rows(read_silver(spark, paths.silver)) == rows(silver_rows({"yellow": yellow}, zones))

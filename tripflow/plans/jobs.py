@@ -468,7 +468,7 @@ def _stream_over_tables(spark: SparkSession, root: str):
     base = work_dir(spark, "stream")
     # a pattern matches a single file and a folder of files alike; a stream can't start from a file's own path
     paths = StreamPaths(silver=f"{base}/silver", counts=f"{base}/hourly_counts",
-                        landed=f"{base}/landed", checkpoint=f"{base}/checkpoint")
+                        survivors=f"{base}/survivors", checkpoint=f"{base}/checkpoint")
     sources = [StreamSource("yellow", f"{root}/{tables.YELLOW}.parque[t]", lay.yellow_raw.schema),
                StreamSource("green", f"{root}/{tables.GREEN}.parque[t]", lay.green_raw.schema)]
     start_silver_stream(spark, sources, lay.zones, paths).awaitTermination()

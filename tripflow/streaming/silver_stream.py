@@ -4,16 +4,21 @@ Each source is a file stream (new Parquet files in a folder). Rows are typed
 as in the batch build and unioned into one streaming query whose
 ``foreachBatch`` does, per micro-batch:
 
-1. append the batch's typed rows to a landed store under ``epoch=<batch id>``
-   (overwritten if the batch is replayed, so a replay never doubles rows);
-2. rebuild, from all landed rows, the Silver partitions (year, month,
-   taxi_type) the batch touched, with the batch job's dedup and rules, and
-   replace exactly those partitions;
+1. merge the batch into the survivors, the best copy of every trip so far, of
+   the partitions (year, month, taxi_type) it touches;
+2. rebuild those Silver partitions from their survivors with the batch job's
+   rules, and replace exactly those partitions;
 3. recompute the hourly pickup counts of the same partitions.
 
-Because a touched partition is rebuilt from every row landed for it, a later
-copy with a higher fare replaces the earlier survivor and the final tables
-equal the batch build, whatever the arrival order or batch split. Progress
+A batch thus reads its own rows and one row for each known trip of the months it
+touches, never all rows ever landed. The best of a trip's copies is the best of
+those so far and the new ones, so a later copy with a higher fare replaces the
+earlier survivor and the final tables equal the batch build, whatever the arrival
+order or batch split.
+
+Survivors of a partition are kept in two slots. A batch reads the newest slot written
+by an earlier batch and writes the other one, so a batch that is stopped and replayed
+finds what it started from. Progress
 (which files were read, which batches committed) lives in the checkpoint, so
 a restart resumes after the last committed batch.
 """
@@ -22,16 +27,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.rounding import r2
 from tripflow.functions.trip import hour_start
+from tripflow.operators.dedupe import dedupe_trips
 from tripflow.plans.silver import write_typed_silver
 from tripflow.sources.bronze import typed_bronze
 from tripflow.sources.silver_store import read_silver
+from tripflow.sources.tables import sql_text
 
 TYPED_SCHEMA = T.StructType([
     T.StructField("taxi_type", T.StringType()),
@@ -49,7 +57,7 @@ TYPED_SCHEMA = T.StructType([
     T.StructField("month", T.StringType()),
 ])
 
-LANDED_PARTITIONS = ("taxi_type", "year", "month")
+PARTITIONS = ("taxi_type", "year", "month")
 COUNT_COLUMNS = ("taxi_type", "PULocationID", "window_start", "trips", "total_fare")
 COUNT_FILE_SCHEMA = T.StructType([
     T.StructField("PULocationID", T.IntegerType()),
@@ -72,7 +80,7 @@ class StreamSource:
 class StreamPaths:
     silver: str
     counts: str
-    landed: str
+    survivors: str
     checkpoint: str
 
 
@@ -85,12 +93,40 @@ def _read_stream(spark: SparkSession, src: StreamSource, max_files: int | None)
     return typed_bronze(reader.parquet(src.path), src.name)
 
 
-def _landed(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    schema = T.StructType([T.StructField("epoch", T.LongType())] + [
-        f for f in TYPED_SCHEMA.fields if f.name not in LANDED_PARTITIONS] + [
-        T.StructField(n, T.StringType()) for n in LANDED_PARTITIONS])
-    df = spark.read.schema(schema).option("basePath", paths.landed).parquet(paths.landed)
-    return df.select(*[f.name for f in TYPED_SCHEMA.fields])
+def _survivors(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Both slots of every partition, with the batch (``epoch``) that wrote each; empty before the first batch."""
+    data = [f for f in TYPED_SCHEMA.fields if f.name not in PARTITIONS] + [T.StructField("epoch", T.LongType())]
+    schema = T.StructType(data + [T.StructField(n, T.StringType()) for n in (*PARTITIONS, "slot")])
+    try:
+        return spark.read.schema(schema).option("basePath", paths.survivors).parquet(paths.survivors)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _merge_batch(batch: DataFrame, epoch_id: int, touched: list[tuple[str, str, str]], paths: StreamPaths) -> DataFrame:
+    """Store the best copy of each trip in the touched partitions, and return them."""
+    spark = batch.sparkSession
+    stored = _survivors(spark, paths).filter(_in_partitions(touched))
+    newest: dict[tuple[str, str, str], tuple[int, str]] = {}
+    for r in stored.filter(F.col("epoch") < epoch_id).groupBy("year", "month", "taxi_type", "slot").agg(F.max("epoch").alias("epoch")).collect():
+        place = (r["year"], r["month"], r["taxi_type"])
+        newest[place] = max(newest.get(place, (-1, "b")), (r["epoch"], r["slot"]))
+    in_a = [p for p, (_, slot) in newest.items() if slot == "a"]
+    in_b = [p for p, (_, slot) in newest.items() if slot == "b"]
+    before = stored.filter((F.col("slot") == "a") & _in_partitions(in_a) | (F.col("slot") == "b") & _in_partitions(in_b))
+    columns = TYPED_SCHEMA.fieldNames()
+    target = F.when(_in_partitions(in_a), "b").otherwise("a")
+    (dedupe_trips(before.select(*columns).unionByName(batch.select(*columns)))
+     .withColumns({"epoch": F.lit(epoch_id).cast("bigint"), "slot": target})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS, "slot").parquet(paths.survivors))
+    return _survivors(spark, paths).filter(_in_partitions(touched) & (F.col("slot") == target)).select(*columns)
+
+
+def _in_partitions(partitions: list[tuple[str, str, str]]) -> Column:
+    terms = [f"(year = {sql_text(y)} AND month = {sql_text(m)} AND taxi_type = {sql_text(s)})" for y, m, s in partitions]
+    return F.expr(" OR ".join(terms) or "false")
 
 
 def hourly_counts(silver: DataFrame) -> DataFrame:
@@ -106,15 +142,9 @@ def _process_batch(batch: DataFrame, epoch_id: int, zones: DataFrame, paths: Str
                batch.select("year", "month", "taxi_type").distinct().collect()]
     if not touched:
         return
-    (batch.write.mode("overwrite").partitionBy(*LANDED_PARTITIONS)
-     .parquet(f"{paths.landed}/epoch={epoch_id}"))
-    cond = None
-    for y, m, s in touched:
-        one = (F.col("year") == y) & (F.col("month") == m) & (F.col("taxi_type") == s)
-        cond = one if cond is None else cond | one
-    typed = _landed(spark, paths).filter(cond)
+    typed = _merge_batch(batch, epoch_id, touched, paths)
     write_typed_silver(spark, typed, zones, sorted(touched), paths.silver, with_audit=False)
-    silver = read_silver(spark, paths.silver).filter(cond)
+    silver = read_silver(spark, paths.silver).filter(_in_partitions(touched))
     (hourly_counts(silver).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("taxi_type", "year", "month").parquet(paths.counts))
     # a touched partition left without Silver rows must not keep older counts
