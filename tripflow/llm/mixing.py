@@ -56,13 +56,14 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: in
     """
     columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "taken")]
     part = ["_key", "_band", "_slot"]
-    order = ["size", "doc_id", "_text"]
+    order = ["size", "_id", "_text"]
+    # The rows' own columns go by place meanwhile, so their names can't clash with those added here.
     sized = docs.select(
-        *columns, n_words(F.col("text")).alias("size"),
+        *(F.col(f"`{c}`").alias(f"row{i}") for i, c in enumerate(columns)), F.col("doc_id").alias("_id"), n_words(F.col("text")).alias("size"),
         F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), "source")).alias("_key"),
         F.xxhash64("text").alias("_text"),
     ).withColumns({"_band": F.floor(F.log2(F.col("size") + 1.0) * 8).cast("int"),
-                   "_slot": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLOTS)).cast("int")})
+                   "_slot": F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(SLOTS)).cast("int")})
     parts = sized.groupBy(*part).agg(F.count("*").alias("_rows"), F.sum("size").alias("_size"))
     earlier = Window.partitionBy("_key").orderBy("_band", "_slot").rowsBetween(Window.unboundedPreceding, -1)
     sources = source_targets(parts.groupBy("_key").agg(F.sum("_size").alias("source_size")), share, most)
@@ -75,7 +76,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: in
             .withColumn("_place", place)
             .withColumn("copies", F.floor(each * F.col("_place") + offset) - F.floor(each * (F.col("_place") - 1) + offset))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .select(*columns, "size", "source_size", "target", "copies", "taken"))
+            .select(*(F.col(f"row{i}").alias(c) for i, c in enumerate(columns)), "size", "source_size", "target", "copies", "taken"))
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:

@@ -170,14 +170,15 @@ class TextFilters:
 
 
 def held_out(doc_id: Column) -> Column:
-    """Rows whose labels no model may learn from: a third, by a checksum of the id."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+    """Rows whose labels no model may learn from: a third, by a checksum of the id; false without one."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> TextFilters:
     """Fit the classifier to at most ``sample_rows`` labelled documents, half of them toxic.
 
-    The sample is the first of each class by a hash of the id, so reruns agree. Every
+    The sample is the first of each class by a hash of the id, so reruns agree; where ids
+    repeat, it still holds no more texts. Every
     fifth text is kept from training and sets the thresholds. Rows without a label
     and held-out rows are passed over. With no toxic or no clean example left the
     untrained model gives every text a score of 0.
@@ -189,7 +190,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> TextFi
     chosen = [usable.where(F.col("_toxic") == i).orderBy(order, "doc_id").limit(sample_rows // 2) for i in (0, 1)]
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
             .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .select("_text", "_toxic", order.alias("_order")).toPandas().sort_values(["_order", "_text"]))
+            .select("_text", "_toxic", order.alias("_order")).orderBy("_order", "_text").limit(sample_rows).toPandas().sort_values(["_order", "_text"]))
     texts, toxic = rows["_text"].tolist(), rows["_toxic"].to_numpy(int)
     model = TextFilters()
     if len(set(toxic)) < 2:
