@@ -1,7 +1,7 @@
 """The zone dimension: location id to borough, zone and service zone.
 
-It has one row per id and does not grow with the trips, so joins broadcast it
-after checking its row count (see ``tripflow.operators.enrich``).
+It has one row per id and does not grow with the trips, so Spark sends it to all
+executors while it is under its broadcast threshold (see ``tripflow.operators.enrich``).
 """
 
 from __future__ import annotations
