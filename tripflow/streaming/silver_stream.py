@@ -93,10 +93,12 @@ def _read_stream(spark: SparkSession, src: StreamSource, max_files: int | None)
     return typed_bronze(reader.parquet(src.path), src.name)
 
 
-def _survivors(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Both slots of every partition, with the batch (``epoch``) that wrote each; empty before the first batch."""
+def _survivors(spark: SparkSession, paths: StreamPaths, first: bool = False) -> DataFrame:
+    """Both slots of every partition, with the batch (``epoch``) that wrote each; the ``first`` batch finds none."""
     data = [f for f in TYPED_SCHEMA.fields if f.name not in PARTITIONS] + [T.StructField("epoch", T.LongType())]
     schema = T.StructType(data + [T.StructField(n, T.StringType()) for n in (*PARTITIONS, "slot")])
+    if first:
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).option("basePath", paths.survivors).parquet(paths.survivors)
     except AnalysisException as missing:
@@ -108,7 +110,7 @@ def _survivors(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def _merge_batch(batch: DataFrame, epoch_id: int, touched: list[tuple[str, str, str]], paths: StreamPaths) -> DataFrame:
     """Store the best copy of each trip in the touched partitions, and return them."""
     spark = batch.sparkSession
-    stored = _survivors(spark, paths).filter(_in_partitions(touched))
+    stored = _survivors(spark, paths, first=epoch_id == 0).filter(_in_partitions(touched))
     newest: dict[tuple[str, str, str], tuple[int, str]] = {}
     for r in stored.filter(F.col("epoch") < epoch_id).groupBy("year", "month", "taxi_type", "slot").agg(F.max("epoch").alias("epoch")).collect():
         place = (r["year"], r["month"], r["taxi_type"])
