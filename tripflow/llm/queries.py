@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import (alignment, bpe, centroids, credentials, languages, mixing, near_copies, neighbours, pages, pii, spots,
+from tripflow.llm import (alignment, bpe, centroids, credentials, languages, mixing, near_copies, neighbours, pages, pii,
                           token_counts, toxicity)
 
 
