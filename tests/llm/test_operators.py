@@ -122,17 +122,30 @@ def test_nearest_vectors_equal_brute_force_on_a_small_table(spark):
         assert found.sort_values("rank")["vec_id"].tolist() == best.tolist()
 
 
-def test_neighbour_graph_is_right_after_a_poor_start(spark, monkeypatch):
+def test_neighbour_graph_is_right_after_a_poor_start(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(neighbours, "BLOCK", 64)
     vectors = np.random.default_rng(9).normal(size=(4000, 16))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    graph = neighbours.neighbour_graph(neighbours.points(rows, 1), orders=2)
+    graph = neighbours.neighbour_graph(neighbours.points(rows, 1), str(tmp_path), orders=2)
     got = graph.where("node % 20 = 0").toPandas().groupby("node")["near"].agg(set)
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     found = [len(got[q] & set(np.argsort(-(unit @ unit[q]))[1:6])) for q in range(0, 4000, 20)]
     assert sum(found) / (5 * len(found)) >= 0.95
 
 
+def test_nearest_vectors_of_a_tight_crowd(spark, monkeypatch):
+    """A third of the vectors lie close together, over many blocks."""
+    monkeypatch.setattr(neighbours, "BLOCK", 128)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 24))
+    vectors[::3] = vectors[0] + rng.normal(scale=0.05, size=(1000, 24))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(rows, F.col("vec_id") % 50 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    found = [len(got[q] & set(np.argsort(-(unit @ unit[q]))[1:6])) for q in range(0, 3000, 50)]
+    assert sum(found) / (5 * len(found)) >= 0.95
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     page = ('<html><head><title>x</title><style>p{}</style></head><body><nav><a href="/">home</a></nav><div class="ad">buy</div>'
             '<article><h1>A &amp; B</h1><p><b>one<br>two <p>three &lt; 4</p><section id="comments">me too</section></article>'

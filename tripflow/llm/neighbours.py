@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrow import map_batches, whole_groups
-from tripflow.session import ensure_checkpoint_dir, work_dir
+from tripflow.session import work_dir
 
 BLOCK = 4096
 STRIP = 512
@@ -24,6 +25,13 @@ def stacked(column, kind) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind).reshape(len(values), -1).astype(np.float32 if kind == np.float16 else kind)
 
 
+def stored(frame: DataFrame, folder: str) -> DataFrame:
+    """The frame written as a table below ``folder`` and read again, so Spark knows its size before it joins."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def points(vectors: DataFrame, same: int) -> DataFrame:
     """Usable vectors, with ``unit`` (length 1, 16 bits a number) and ``raw`` (as given, 64 bits).
 
@@ -66,33 +74,29 @@ def first_graph(nodes: DataFrame, count: int, orders: int, seed: int) -> DataFra
     Points are sorted by their sides and compared in blocks of even size, so a crowd in
     one place makes more blocks and not a larger one.
     """
-    def by_side(order: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                units = stacked(batch.column("unit"), np.float16)
-                planes = np.random.default_rng([seed, order]).normal(size=(units.shape[1] if len(units) else 1, 24))
-                sides = (units @ planes > 0) @ (1 << np.arange(24)) if len(units) else np.empty(0, int)
-                yield pa.RecordBatch.from_arrays([pa.array(sides, pa.int64()), batch.column("vec_id"), batch.column("unit")],
-                                                 names=["side", "vec_id", "unit"])
-        return run
+    def by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = stacked(batch.column("unit"), np.float16)
+            for order in range(orders if len(units) else 0):
+                planes = np.random.default_rng([seed, order]).normal(size=(units.shape[1], 24))
+                sides = (units @ planes > 0) @ (1 << np.arange(24))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(units), order, np.int32)), pa.array(sides, pa.int64()),
+                                                  batch.column("vec_id"), batch.column("unit")], names=["turn", "side", "vec_id", "unit"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             all_ids, all_units = batch.column("vec_id").to_numpy(), stacked(batch.column("unit"), np.float16)
-            for rows in np.array_split(np.arange(batch.num_rows), max(1, round(batch.num_rows / BLOCK))):
-                ids, units = all_ids[rows], all_units[rows]
-                for i in range(0, len(ids), STRIP):
-                    yield nearest_of(ids[i: i + STRIP], ids, units[i: i + STRIP], units, count)
+            for one in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(batch.column("turn").to_numpy())) + 1):
+                for rows in np.array_split(one, max(1, round(len(one) / BLOCK))):
+                    ids, units = all_ids[rows], all_units[rows]
+                    for i in range(0, len(ids), STRIP):
+                        yield nearest_of(ids[i: i + STRIP], ids, units[i: i + STRIP], units, count)
 
-    total = nodes.count()
+    total = nodes.count() * orders
     parts = max(1, min(round(total / BLOCK), 200 + total // (8 * BLOCK)))
-    found = None
-    for order in range(orders):
-        sided = map_batches(nodes, by_side(order), "side long, vec_id long, unit binary")
-        own = map_batches(sided.repartitionByRange(parts, "side", "vec_id").sortWithinPartitions("side", "vec_id"), compare,
-                          "node long, near long, likeness float")
-        found = own if found is None else found.union(own)
-    return best(found.withColumn("fresh", F.lit(True)), count)
+    sided = map_batches(nodes, by_side, "turn int, side long, vec_id long, unit binary")
+    ordered = sided.repartitionByRange(parts, "turn", "side", "vec_id").sortWithinPartitions("turn", "side", "vec_id")
+    return best(map_batches(ordered, compare, "node long, near long, likeness float").withColumn("fresh", F.lit(True)), count)
 
 
 def nearest_of(ids, others, units, other_units, count: int, least=None, allowed=None) -> pa.RecordBatch:
@@ -117,25 +121,29 @@ def both_ways(edges: DataFrame, *more: Column) -> DataFrame:
     return there.union(back).groupBy("node", "near").agg(F.max("own").alias("own"), *more)
 
 
-def neighbour_graph(nodes: DataFrame, count: int = 20, orders: int = 8, offers: int = 4, seed: int = 7) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, folder: str, count: int = 20, orders: int = 8, offers: int = 4, seed: int = 7) -> DataFrame:
     """Each node's ``count`` nearest found, by NN-descent.
 
     In a round the neighbours of every node, in both directions, meet at it and are
     compared with each other: a neighbour's neighbour is likely near too. Pairs met before
-    are passed over. A node takes all its own neighbours, and of very many others that name
+    are passed over, and so are neighbours that a node has already, so a crowd of near-equal
+    vectors makes no more offers than others. A node takes all its own neighbours, and of very many others that name
     it a random part each round. Rounds end when under one edge in a thousand changes, so
-    a larger table gets as many as it needs.
+    a larger table gets as many as it needs. Each round's edges are stored below ``folder``.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    edges = first_graph(nodes, count, orders, seed).checkpoint()
+    edges = stored(first_graph(nodes, count, orders, seed), folder)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_groups(batches):
             ids, fresh, least = (rows.column(n).to_numpy() for n in ("vec_id", "fresh", "least"))
             units, out = stacked(rows.column("unit"), np.float16), []
+            lists = rows.column("known").combine_chunks()
+            known = np.repeat(ids[:, None], count, axis=1)
+            known[np.arange(count) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
             for a, b in zip(starts, starts[1:]):
                 if b - a > 1 and fresh[a:b].any():
-                    out.append(nearest_of(ids[a:b], ids[a:b], units[a:b], units[a:b], offers, least[a:b], fresh[a:b, None] | fresh[a:b]))
+                    new = (fresh[a:b, None] | fresh[a:b]) & ~(known[a:b, :, None] == ids[a:b]).any(axis=1)
+                    out.append(nearest_of(ids[a:b], ids[a:b], units[a:b], units[a:b], offers, least[a:b], new))
             if out:
                 found = pa.Table.from_batches(out).combine_chunks().to_batches()
                 yield from found
@@ -144,29 +152,32 @@ def neighbour_graph(nodes: DataFrame, count: int = 20, orders: int = 8, offers:
         both = both_ways(edges, F.max("fresh").alias("fresh")).select(F.col("node").alias("centre"), F.col("near").alias("vec_id"), "own", "fresh")
         some = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("own"), F.desc("fresh"), F.xxhash64("vec_id", F.lit(turn)), "vec_id"))
         limits = edges.groupBy(F.col("node").alias("vec_id")).agg(
-            F.when(F.count("*") == count, F.min("likeness")).otherwise(F.lit(-1.5)).cast("float").alias("least"))
-        ready = nodes.select("vec_id", "unit").join(limits, "vec_id", "left").fillna(-1.5, ["least"])
+            F.when(F.count("*") == count, F.min("likeness")).otherwise(F.lit(-1.5)).cast("float").alias("least"),
+            F.collect_list("near").alias("known"))
+        ready = nodes.select("vec_id", "unit").join(limits, "vec_id", "left").fillna(-1.5, ["least"]).withColumn("known", F.coalesce("known", F.array().cast("array<long>")))
         members = (both.withColumn("_turn", some).where(F.col("_turn") <= 2 * count).join(ready, "vec_id")
-                   .select("centre", "vec_id", "fresh", "least", "unit"))
+                   .select("centre", "vec_id", "fresh", "least", "unit", "known"))
         offered = map_batches(members.repartition("centre").sortWithinPartitions("centre"), meet, "node long, near long, likeness float")
-        edges = best(edges.withColumn("fresh", F.lit(False)).union(offered.withColumn("fresh", F.lit(True))), count).checkpoint()
+        edges = stored(best(edges.withColumn("fresh", F.lit(False)).union(offered.withColumn("fresh", F.lit(True))), count), folder)
         changed = edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0]
         if not changed or changed < 0.001:
             break
     return edges.select("node", "near", "likeness")
 
 
-def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, count: int, width: int = 96) -> DataFrame:
-    """The ``width`` nearest nodes found for each query (``query_id``, ``start``, ``wanted``).
+def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, count: int, folder: str, width: int = 96) -> DataFrame:
+    """The nearest nodes found for each query (``query_id``, ``start``, ``wanted``), at least ``width``.
 
     A search begins at its ``start`` node's neighbours. Each round it looks at the
-    neighbours of its best nodes not yet looked at, until its ``width`` best have all been
-    looked at. Then it goes on with twice as many, until under one in fifty of the ``count``
-    best of all queries is new: a larger table needs a wider search. A node leads to all its own neighbours, and to a random
-    part of the others that name it where they are very many.
+    neighbours of its best nodes not yet looked at: among the ``width`` best at first, then
+    among twice as many each round. It ends when a round brings under one in fifty of the
+    ``count`` best of all queries, so a larger table gets a wider search. The first round
+    doesn't count: descent has compared a node with its neighbours' neighbours already. A
+    node leads to all its own neighbours, and to a random part of the others that name it
+    where they are very many. Each round's nodes are stored below ``folder``.
     """
     turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("own"), F.xxhash64("near"), "near"))
-    ways = both_ways(graph).withColumn("_turn", turn).where("_turn <= 64").select("node", "near").checkpoint()
+    ways = stored(both_ways(graph).withColumn("_turn", turn).where("_turn <= 64").select("node", "near"), folder)
     nodes = nodes.select("vec_id", "unit")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,25 +191,21 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, count:
         return map_batches(rows, rate, "query_id long, vec_id long, likeness float").withColumns({"seen": F.lit(False), "held": F.lit(False)})
 
     begin = queries.select("query_id", F.col("start").alias("node"))
-    kept = rated(begin.join(ways, "node").select("query_id", F.col("near").alias("vec_id")).union(begin).distinct()).checkpoint()
+    found = rated(begin.join(ways, "node").select("query_id", F.col("near").alias("vec_id")).union(begin).distinct())
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("likeness"), "vec_id"))
-    order = F.row_number().over(Window.partitionBy("query_id").orderBy("seen", "_place"))
     reach = width
     while True:
-        ahead = ~F.col("seen") & (F.col("_place") <= reach) & (F.col("_order") <= reach // 4)
-        chosen = (kept.withColumn("_place", place).where(F.col("_place") <= 2 * reach)
-                  .withColumn("_order", order).withColumn("_now", ahead).checkpoint())
-        now = chosen.where("_now")
-        if now.isEmpty():
-            changed = chosen.where(F.col("_place") <= count).agg(F.avg((~F.col("held")).cast("int"))).first()[0]
-            if not changed or changed < 0.02:
-                return chosen.where(F.col("_place") <= width).select("query_id", "vec_id")
-            reach *= 2
-            kept = chosen.select("query_id", "vec_id", "likeness", "seen", (F.col("_place") <= count).alias("held"))
-            continue
-        met = now.select("query_id", F.col("vec_id").alias("node")).join(ways, "node").select("query_id", F.col("near").alias("vec_id")).distinct()
-        new = rated(met.join(chosen.select("query_id", "vec_id"), ["query_id", "vec_id"], "left_anti"))
-        kept = chosen.select("query_id", "vec_id", "likeness", (F.col("seen") | F.col("_now")).alias("seen"), "held").union(new)
+        ranked = stored(found.withColumn("place", place).where(F.col("place") <= 2 * reach), folder)
+        ahead = ~F.col("seen") & (F.col("place") <= reach)
+        unseen, changed = ranked.agg(F.max(ahead), F.avg(F.when(F.col("place") <= count, (~F.col("held")).cast("int")))).first()
+        if not unseen or reach > 2 * width and changed < 0.02:
+            return ranked.select("query_id", "vec_id")
+        met = (ranked.where(ahead).select("query_id", F.col("vec_id").alias("node")).join(ways, "node")
+               .select("query_id", F.col("near").alias("vec_id")).distinct())
+        new = rated(met.join(ranked.select("query_id", "vec_id"), ["query_id", "vec_id"], "left_anti"))
+        found = ranked.select("query_id", "vec_id", "likeness", (F.col("seen") | ahead).alias("seen"),
+                              (F.col("place") <= count).alias("held")).union(new)
+        reach *= 2
 
 
 def nearest(vectors: DataFrame, is_query, count: int = 5) -> DataFrame:
@@ -209,16 +216,15 @@ def nearest(vectors: DataFrame, is_query, count: int = 5) -> DataFrame:
     indexed. Unusable vectors (see ``points``) neither ask nor answer. With fewer others
     than ``count`` all of them come back. Points are stored below ``spark.checkpoint.dir``.
     """
-    spark = vectors.sparkSession
-    folder = work_dir(spark, "vectors")
-    points(vectors, count + 1).write.parquet(f"{folder}/points")
-    stored = spark.read.parquet(f"{folder}/points")
-    nodes = stored.where("turn = 1")
+    folder = work_dir(vectors.sparkSession, "vectors")
+    usable = stored(points(vectors, count + 1), folder)
+    nodes = stored(usable.where("turn = 1").select("vec_id", "alike", "unit"), folder)
     asked = points(vectors.where(is_query), 1 << 30).select(F.col("vec_id").alias("query_id"), "alike", F.col("unit").alias("wanted"), F.col("raw").alias("asked"))
-    asked = asked.join(nodes.select("alike", F.col("vec_id").alias("start")), "alike").checkpoint()
-    found = greedy_search(asked, nodes, neighbour_graph(nodes), count)
+    asked = asked.join(nodes.select("alike", F.col("vec_id").alias("start")), "alike")
+    asked = stored(asked, folder)
+    found = greedy_search(asked, nodes, neighbour_graph(nodes, folder), count, folder)
     answers = (found.join(nodes.select("vec_id", "alike"), "vec_id").select("query_id", "alike")
-               .join(stored.select("alike", "vec_id", "raw"), "alike").where("vec_id <> query_id")
+               .join(usable.select("alike", "vec_id", "raw"), "alike").where("vec_id <> query_id")
                .join(asked.select("query_id", "asked"), "query_id").select("query_id", "vec_id", "asked", "raw"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
