@@ -18,7 +18,7 @@ from tripflow.operators.dedupe import dedupe_trips as dedupe_op
 from tripflow.operators.enrich import with_zones
 from tripflow.operators.features import add_trip_features
 from tripflow.operators.validate import keep_valid, label_failures
-from tripflow.plans import analytics, checks, coverage, landing, marts as marts_mod, reports
+from tripflow.plans import analytics, checks, coverage, forecast, landing, marts as marts_mod, reports
 from tripflow.plans import silver as silver_mod
 from tripflow.plans.catch_up import catch_up
 from tripflow.plans.context import TripLayers
@@ -451,6 +451,19 @@ def fhv_dispatch_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.fhv_dispatch_summary(layers(spark, root).fhv_raw)
 
 
+def taxi_fhv_share(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow, green and for-hire trips by dropoff borough and month, with each type's share."""
+    lay = layers(spark, root)
+    return reports.taxi_fhv_share(lay.staging(), lay.fhv_raw, lay.zones)
+
+
+def forecast_zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast and actual pickups per zone and hour of the newest month, from all earlier months."""
+    path = work_dir(spark, "hourly-pickups")
+    forecast.hourly_pickups(layers(spark, root).staging()).write.parquet(path)
+    return forecast.zone_demand(spark.read.parquet(path))
+
+
 def late_trip_report(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows whose pickup lies outside their landing month, by months off."""
     return reports.late_trip_report(layers(spark, root).raw_by_source)

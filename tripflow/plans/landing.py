@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.session import metrics_kept
-from tripflow.sources.tables import Period, period_filter, sql_text
+from tripflow.sources.tables import Period
 
 LANDING_SOURCES = ("yellow", "green", "fhv")
 
@@ -68,40 +67,18 @@ def land_bronze(spark: SparkSession, periods: DataFrame, sources: dict[str, Data
     ``periods`` has request_id, req_year, req_month. For each source the rows
     whose (year, month) text equals a requested period are written unchanged
     with dynamic partition overwrite on (year, month, source), so landing a
-    period again replaces only that period's folder of that source. Row
-    counts are observed during the same write. Returns request_id, source,
+    period again replaces only that period's folder of that source. One
+    aggregate over the same rows counts them. Returns request_id, source,
     req_year, req_month, status ('success' or 'not_found') and landed_rows.
     """
-    wanted: list[Period] = sorted({(r[0], r[1]) for r in
-                                   periods.select("req_year", "req_month").distinct().collect()
-                                   if r[0] is not None and r[1] is not None})
-    counts = []
+    wanted = periods.select(F.col("req_year").alias("year"), F.col("req_month").alias("month")).distinct()
+    landed = None
     for source, raw in sources.items():
-        rows = raw.filter(period_filter(wanted)) if wanted else raw.limit(0)
-        obs = Observation()
-        if wanted:
-            fields = ", ".join(f"'p{i}', count_if(year = {sql_text(y)} AND month = {sql_text(m)})"
-                               for i, (y, m) in enumerate(wanted))
-            rows = rows.observe(obs, F.expr(f"named_struct({fields})").alias("landed"))
-        with metrics_kept(spark):
-            (rows.withColumn("source", F.lit(source))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("year", "month", "source").parquet(root))
-            if not wanted:
-                continue
-            # observed metrics only tell which periods got rows (a recomputed stage
-            # may count twice); the counts are read back from the folders just replaced
-            seen = obs.get["landed"]
-        landed_periods = [p for i, p in enumerate(wanted) if int(seen[f"p{i}"] or 0) > 0]
-        if landed_periods:
-            stored = T.StructType(list(raw.schema.fields) + [T.StructField("source", T.StringType())])
-            back = (spark.read.schema(stored)
-                    .option("basePath", root).parquet(root)
-                    .filter((F.col("source") == source) & period_filter(landed_periods))
-                    .groupBy("year", "month").count().collect())
-            for r in back:
-                counts.append((source, r["year"], r["month"], int(r["count"])))
-    landed = spark.createDataFrame(counts, "source string, year string, month string, n bigint")
+        rows = raw.join(wanted, ["year", "month"], "left_semi").select(*raw.columns, F.lit(source).alias("source"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "month", "source").parquet(root))
+        counted = rows.groupBy("source", "year", "month").agg(F.count(F.lit(1)).alias("n"))
+        landed = counted if landed is None else landed.union(counted)
     per_source = periods.select(
         "request_id", "req_year", "req_month",
         F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"))

@@ -249,3 +249,22 @@ def fhv_dispatch_summary(fhv: DataFrame) -> DataFrame:
         r2(pct_where(F.col("PUlocationID").isNull())).alias("missing_pickup_zone_pct"),
         r2(pct_where(other_affiliate)).alias("other_affiliate_pct"),
         r2(F.avg(duration)).alias("avg_duration_mins"))
+
+
+def taxi_fhv_share(stg: DataFrame, fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per dropoff borough, month and taxi type, with each type's share of the borough's trips.
+
+    Yellow and green trips are the staged ones; for-hire trips count where their pickup lies
+    in the month they landed in. They are counted per zone id before the zone lookup. Trips
+    without a known borough are a group of their own.
+    """
+    keys = ("year", "month", "dropoff_borough", "taxi_type")
+    landed_in_month = F.date_format("pickup_datetime", "yyyy-MM") == F.concat_ws("-", "year", "month")
+    hired = (fhv.where(landed_in_month)
+             .groupBy("year", "month", F.col("DOlocationID").cast("int").alias("location_id")).agg(_trips())
+             .join(zones.select("location_id", F.col("borough").alias("dropoff_borough")), "location_id", "left")
+             .withColumn("taxi_type", F.lit("fhv"))
+             .groupBy(*keys).agg(F.sum("trips").alias("trips")))
+    both = stg.groupBy(*keys).agg(_trips()).unionByName(hired)
+    borough = Window.partitionBy("year", "month", "dropoff_borough")
+    return both.select(*keys, "trips", r2(F.col("trips") * 100.0 / F.sum("trips").over(borough)).alias("share_pct"))
