@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tripflow.llm import mixing, toxicity
+from tripflow.llm import mixing, pages, toxicity
 
 
 def test_a_mix_keeps_extra_columns_of_any_name(spark):
@@ -22,3 +22,13 @@ def test_repeated_ids_do_not_grow_the_sample(spark, monkeypatch):
     labels = spark.range(60).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
     toxicity.train(docs, labels, sample_rows=30)
     assert seen and seen[0] <= 30
+
+
+def test_page_text_keeps_extra_columns_of_any_name(spark):
+    plain = spark.createDataFrame([(i, f"http://a.example/{i}", f"<nav>x</nav><p>page {i}</p>") for i in range(6)],
+                                  "page_id long, url string, html string")
+    extra = plain.withColumns({n: F.lit("x") for n in ("_template", "_host", "_hash", "row0", "text")})
+    got = pages.extract_text(extra)
+    assert got.columns == [c for c in extra.columns if c != "text"] + ["text"]
+    assert sorted(got.select("page_id", "text").collect()) == [(i, f"page {i}") for i in range(6)]
+    assert got.where("_template <> 'x' or _host <> 'x' or _hash <> 'x' or row0 <> 'x'").isEmpty()

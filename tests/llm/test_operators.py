@@ -146,6 +146,24 @@ def test_nearest_vectors_of_a_tight_crowd(spark, monkeypatch):
     assert sum(found) / (5 * len(found)) >= 0.95
 
 
+def test_pages_of_many_stray_and_nested_tags_take_linear_time():
+    """Walking up the nesting for each tag or text would take minutes here."""
+    for source, text in (("<b>" * 60_000 + "</i>" * 60_000 + "end", "end"), ("<div>x " * 60_000, "x " * 60_000),
+                         ("<b>x " * 60_000, "x " * 60_000), ("<p><div>" + "<b>" * 60_000 + "<p>x</p>" * 60_000, "x " * 60_000)):
+        elements, _ = pages.parse(source)
+        assert len(pages.subtree_hashes(source, elements)) == len(elements)
+        assert pages.main_text(source, {0}) == text.strip()
+
+
+def test_equal_elements_have_equal_hashes():
+    source = "<div><ul><li>a<li>b</ul></div><div><ul><li>a<li>b</ul></div><div><ul><li>a<li>c</ul></div>"
+    elements, _ = pages.parse(source)
+    hashes = pages.subtree_hashes(source, elements)
+    for a in elements:
+        for b in elements:
+            assert (hashes[a] == hashes[b]) == (source[a.start:a.end] == source[b.start:b.end])
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     page = ('<html><head><title>x</title><style>p{}</style></head><body><nav><a href="/">home</a></nav><div class="ad">buy</div>'
             '<article><h1>A &amp; B</h1><p><b>one<br>two <p>three &lt; 4</p><section id="comments">me too</section></article>'

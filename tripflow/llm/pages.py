@@ -39,12 +39,21 @@ TEASER = re.compile(r"""(?:class|id)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:teasers?|ca
 
 
 class Element:
-    """An element of a page: its place in the source, and whether it lies in the marked article or an unwanted part."""
-    __slots__ = ("name", "start", "end", "parent", "inside", "unwanted", "hidden")
+    """An element of a page: its place in the source, and whether it lies in the marked article or an unwanted part.
+
+    ``outer``, ``block`` and ``paragraph`` are the nearest elements, itself included, that
+    aren't inline, aren't prose, and aren't prose other than a ``p``; ``level`` counts its
+    ancestors. With them no step walks up a page's nesting.
+    """
+    __slots__ = ("name", "start", "end", "parent", "inside", "unwanted", "hidden", "level", "outer", "block", "paragraph")
 
     def __init__(self, name, start, parent, inside, unwanted):
         self.name, self.start, self.end, self.parent, self.inside, self.unwanted = name, start, start, parent, inside, unwanted
         self.hidden = unwanted or bool(parent and parent.hidden)
+        self.level = parent.level + 1 if parent else 0
+        self.outer = self if name not in INLINE else parent and parent.outer
+        self.block = self if name not in PROSE else parent and parent.block
+        self.paragraph = self if name == "p" or name not in PROSE else parent and parent.paragraph
 
 
 def parse(source: str) -> tuple[list[Element], list[tuple[int, int, Element | None, bool]]]:
@@ -57,11 +66,14 @@ def parse(source: str) -> tuple[list[Element], list[tuple[int, int, Element | No
     elements: list[Element] = []
     pieces = []
     stack: list[Element] = []
+    opened = Counter()
     at, gap = 0, True
 
     def close(count: int, end: int) -> None:
         for _ in range(count):
-            stack.pop().end = end
+            element = stack.pop()
+            element.end = end
+            opened[element.name] -= 1
 
     for tag in TAG.finditer(source):
         if tag.start() > at:
@@ -73,22 +85,23 @@ def parse(source: str) -> tuple[list[Element], list[tuple[int, int, Element | No
         name = name.lower()
         gap = gap or name not in INLINE
         if tag["end"]:
-            depth = next((i for i, e in enumerate(reversed(stack), 1) if e.name == name), 0)
-            close(depth, at)
+            if opened[name]:
+                close(next(i for i, e in enumerate(reversed(stack), 1) if e.name == name), at)
             continue
-        if name in ("p", "li"):
-            depth = next((i for i, e in enumerate(reversed(stack), 1) if e.name == name or e.name not in PROSE), 0)
-            if depth and stack[-depth].name == name:
-                close(depth, tag.start())
+        if name in ("p", "li") and stack:
+            before = stack[-1].paragraph if name == "p" else stack[-1].block
+            if before and before.name == name:
+                close(len(stack) - before.level, tag.start())
         if name not in VOID:
             parent = stack[-1] if stack else None
-            unwanted = (name in ASIDE or name == "header" and not any(e.name in CONTENT for e in stack)
+            unwanted = (name in ASIDE or name == "header" and not any(opened[n] for n in CONTENT)
                         or name not in ("html", "body") and bool(UNWANTED(tag["attributes"])))
             inside = bool(parent and parent.inside) or (
                 name in CONTENT and not unwanted and not (parent and parent.hidden) and not TEASER(tag["attributes"]))
             element = Element(name, tag.start(), parent, inside, unwanted)
             elements.append(element)
             stack.append(element)
+            opened[name] += 1
     if at < len(source):
         pieces.append((at, len(source), stack[-1] if stack else None, gap))
     close(len(stack), len(source))
@@ -100,8 +113,18 @@ def may_repeat(element: Element) -> bool:
     return element.name not in ("html", "body", *CONTENT) and not (element.inside and element.name in PROSE)
 
 
-def subtree_hash(source: str, element: Element) -> int:
-    return xxhash.xxh64_intdigest(source[element.start: element.end].encode("utf-8", "replace")) - (1 << 63)
+def subtree_hashes(source: str, elements: list[Element]) -> dict[Element, int]:
+    """A hash of each element's source, in which its children's hashes stand for them."""
+    parts = {e: [] for e in elements}
+    ends = {e: e.end for e in elements}
+    hashes = {}
+    for e in reversed(elements):
+        own = [source[e.start: ends[e]], *reversed(parts.pop(e))]
+        hashes[e] = xxhash.xxh64_intdigest("".join(own).encode("utf-8", "replace")) - (1 << 63)
+        if e.parent:
+            parts[e.parent].append(f"\0{hashes[e]}\0{source[e.end: ends[e.parent]]}")
+            ends[e.parent] = e.start
+    return hashes
 
 
 def shown_text(source: str, pieces) -> str:
@@ -111,12 +134,11 @@ def shown_text(source: str, pieces) -> str:
 
 def is_prose(element: Element | None, size: int) -> bool:
     """Whether a run of ``size`` characters is a long one or stands in a paragraph."""
-    while element and element.name in INLINE:
-        element = element.parent
-    return size >= LONG or bool(element and element.name in PARAGRAPHS)
+    outer = element and element.outer
+    return size >= LONG or bool(outer and outer.name in PARAGRAPHS)
 
 
-def prose_sizes(source: str, pieces) -> Counter:
+def prose_sizes(source: str, elements: list[Element], pieces) -> Counter:
     """Characters of prose in each element, and under None those of all text, without unwanted elements."""
     sizes = Counter()
     for start, end, element, _ in pieces:
@@ -124,10 +146,11 @@ def prose_sizes(source: str, pieces) -> Counter:
         if not size or element and element.hidden:
             continue
         sizes[None] += size
-        if is_prose(element, size):
-            while element:
-                sizes[element] += size
-                element = element.parent
+        if element and is_prose(element, size):
+            sizes[element] += size
+    for e in reversed(elements):
+        if e.parent:
+            sizes[e.parent] += sizes[e]
     return sizes
 
 
@@ -139,10 +162,11 @@ def main_text(source: str, template: set[int]) -> str:
     An element whose prose is most of the page's text stays whole, even if it recurs.
     """
     elements, pieces = parse(source)
-    sizes = prose_sizes(source, pieces) if template else {}
+    sizes = prose_sizes(source, elements, pieces) if template else {}
+    hashes = subtree_hashes(source, elements) if template else {}
     dropped, whole = {None: False}, {None: False}
     for e in elements:
-        recurs = bool(template) and not whole[e.parent] and may_repeat(e) and subtree_hash(source, e) in template
+        recurs = bool(template) and not whole[e.parent] and may_repeat(e) and hashes[e] in template
         main = recurs and 2 * sizes[e] > sizes[None]
         whole[e] = whole[e.parent] or main
         dropped[e] = dropped[e.parent] or e.unwanted or recurs and not main
@@ -167,19 +191,21 @@ def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame, share: float, least: int) -> DataFrame:
+def site_templates(pages: DataFrame, folder: str, share: float, least: int) -> DataFrame:
     """For each host the hashes of elements found on at least ``least`` of its pages and ``share`` of them.
 
     Pages of one host with the same text count once, so a page served under many addresses
     makes no template.
     A page has few elements besides its prose, so a host has at most that many over ``share``.
+    The counts are stored in ``folder``, so pages are parsed once for them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, texts, hashes = [], [], []
             for name, source in zip(batch.column("_host").to_pylist(), batch.column("html").to_pylist()):
                 elements, pieces = parse(source or "")
-                own = {subtree_hash(source, e) for e in elements if may_repeat(e)}
+                hashed = subtree_hashes(source or "", elements)
+                own = {hashed[e] for e in elements if may_repeat(e)}
                 texts += [xxhash.xxh64_intdigest(shown_text(source or "", pieces).encode("utf-8", "replace")) - (1 << 63)] * (len(own) + 1)
                 hosts += [name] * (len(own) + 1)
                 hashes += [None, *own]
@@ -187,9 +213,12 @@ def site_templates(pages: DataFrame, share: float, least: int) -> DataFrame:
                                              names=["_host", "_text", "_hash"])
 
     counts = (map_batches(pages.select(host(F.col("url")).alias("_host"), "html"), run, "_host string, _text long, _hash long")
-              .groupBy("_host", "_hash").agg(F.count_distinct("_text").alias("_pages")))
+              .groupBy("_host", "_hash").agg(F.count_distinct("_text").alias("_pages"))
+              .where(F.col("_hash").isNull() | (F.col("_pages") >= least)))
+    counts.write.parquet(folder)
+    counts = pages.sparkSession.read.parquet(folder)
     whole = counts.where("_hash is null").select("_host", F.col("_pages").alias("_all"))
-    return (counts.where((F.col("_hash").isNotNull()) & (F.col("_pages") >= least)).join(whole, "_host")
+    return (counts.where("_hash is not null").join(whole, "_host")
             .where(F.col("_pages") >= F.col("_all") * share)
             .groupBy("_host").agg(F.collect_list("_hash").alias("_template")))
 
@@ -206,14 +235,17 @@ def extract_text(pages: DataFrame, share: float = 0.5, least: int = 5) -> DataFr
     """
     spark = pages.sparkSession
     folder = work_dir(spark, "site-templates")
-    site_templates(pages, share, least).write.parquet(folder)
-    kept = pages.drop("text")
-    joined = (kept.withColumn("_host", host(F.col("url")))
-              .join(spark.read.parquet(folder), "_host", "left").select(*kept.columns, "_template"))
+    site_templates(pages, f"{folder}/counts", share, least).write.parquet(f"{folder}/templates")
+    names = [c for c in pages.columns if c not in ("html", "text")]
+    # Other columns go by place meanwhile, so their names can't clash with those added here.
+    rows = pages.select(*(F.col(f"`{c}`").alias(f"row{i}") for i, c in enumerate(names)), "html", host(F.col("url")).alias("_host"))
+    joined = rows.join(spark.read.parquet(f"{folder}/templates"), "_host", "left").drop("_host")
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         templates = batch.column("_template")
         return [pa.array([main_text(source, set(templates[i].as_py() or ())) if source else ""
                           for i, source in enumerate(batch.column("html").to_pylist())], pa.string())]
 
-    return with_columns(joined, columns, {"text": "string"}).drop("_template")
+    place = {c: f"row{i}" for i, c in enumerate(names)}
+    return (with_columns(joined, columns, {"text": "string"})
+            .select(*(F.col(place.get(c, c)).alias(c) for c in pages.columns if c != "text"), "text"))
