@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tripflow.llm import near_copies
+from tripflow.llm.arrow import whole_groups
 
 
 def text(seed, words=100):
@@ -35,3 +37,43 @@ def test_very_long_texts_share_an_index_with_short_ones():
     sets = [whole, whole[1:], whole[:12], whole[20:32]]
     index = near_copies.CountIndex(np.array([len(s) for s in sets]), [near_copies.group_counts(s) for s in sets])
     assert index.near(0).tolist() == [0, 1] and set(index.near(1)) == {0, 1}
+
+
+def test_large_buckets_are_searched_in_parts_that_miss_no_pair(spark, scratch):
+    rng = random.Random(5)
+    rows = [(b, 1000 * b + i, rng.choice([1, 2, 3, 1000 * b + i]), rng.randint(5, 400)) for b, n in ((1, 3), (2, 90), (3, 40)) for i in range(n)]
+    members = spark.createDataFrame(rows + [(4, 7, 1, 50), (4, 8, 1, 50)], "bucket long, set_id long, component long, n_shingles long")
+    found = {}
+    for r in near_copies.tiles(members, 10 * near_copies.LIGHT, scratch + "/tiles").collect():
+        found.setdefault(r["tile"], []).append(r)
+    assert max(map(len, found.values())) <= 20
+    met = {(a["set_id"], b["set_id"]) for own in found.values() for a in own for b in own
+           if a["side"] != b["side"] or len({r["side"] for r in own}) == 1}
+    wanted = {(a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[2] != b[2] and 80 * a[3] <= 100 * b[3] and 80 * b[3] <= 100 * a[3]}
+    assert wanted and wanted <= met
+
+
+def test_components_are_the_same_with_buckets_in_parts(spark):
+    rng, texts = random.Random(6), []
+    base = text(8, 150).split()
+    for _ in range(60):
+        own = list(base)
+        for _ in range(rng.randint(0, 7)):
+            own[rng.randrange(150)] = f"x{rng.randrange(99)}"
+        texts.append(own)
+    sets = [{tuple(t[i: i + 5]) for i in range(len(t) - 4)} for t in texts]
+    part = list(range(60))
+    for _ in texts:
+        part = [min(part[j] for j in range(60) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])) for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = near_copies.near_copies(docs, tile=4 * near_copies.LIGHT).orderBy("doc_id").collect()
+    assert len(set(part)) > 5 and [r["component_id"] for r in got] == part
+
+
+def test_groups_stay_whole_over_batches():
+    keys = [1, 1, 1, 1, 1, 2, 3, 3, 3, 3, 4]
+    for width in range(1, 12):
+        batches = [pa.RecordBatch.from_pydict({"key": pa.array(keys[i: i + width], pa.int64())}) for i in range(0, 11, width)]
+        groups = [rows.slice(a, b - a).column("key").to_pylist() for rows, starts in whole_groups(iter(batches)) for a, b in zip(starts, starts[1:])]
+        assert groups == [[1] * 5, [2], [3] * 4, [4]]
+    assert not list(whole_groups(iter([]))) and not list(whole_groups(iter([batches[0].slice(0, 0)])))

@@ -76,15 +76,19 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
     Comes with where each group begins, and at last the number of rows.
     """
-    left = None
+    held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
-        parts = [part for part in (left, batch and pa.Table.from_batches([batch])) if part]
-        if not parts:
-            continue
-        rows = pa.concat_tables(parts).combine_chunks()
-        names = rows.column(0).to_numpy()
-        starts = np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1, [len(names)]])
         if batch is not None:
-            left, starts = rows.slice(starts[-2]), starts[:-1]
-        if len(starts) > 1:
-            yield rows.slice(0, starts[-1]), starts
+            names = batch.column(0).to_numpy()
+            if not len(names) or held and names[-1] == held[0].column(0)[0].as_py():
+                held += [batch] if len(names) else []
+                continue
+            last = int(np.searchsorted(names, names[-1]))
+            held, rest = [*held, batch.slice(0, last)], [batch.slice(last)]
+        else:
+            rest = []
+        rows = pa.Table.from_batches(held).combine_chunks() if held else ()
+        held = rest
+        if len(rows):
+            names = rows.column(0).to_numpy()
+            yield rows, np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1, [len(names)]])

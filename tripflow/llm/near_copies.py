@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrow import map_batches, slices, whole_groups
+from tripflow.llm.arrow import add_column, map_batches, slices, whole_groups
 from tripflow.llm.components import connected_components
 from tripflow.llm.shingles import LEAST, OF, fold, group_counts, has_partner, marks, most_common, needed, prefix, shingle_sets
 from tripflow.llm.text import mix
@@ -28,6 +28,9 @@ FREQUENT = 2000
 #: Shingles whose copies are counted together, some tens of MB of them.
 COUNTED = 3_000_000
 LEAF = 16
+#: Shingles of the classes that are searched together; a class counts for ``LIGHT`` at least.
+TILE = 8_000_000
+LIGHT = 1000
 
 
 def signed(values: np.ndarray) -> np.ndarray:
@@ -185,26 +188,80 @@ def can_match(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return map_batches(rows, run, "a long, b long")
 
 
-def search_buckets(members: DataFrame, most: int | None) -> DataFrame:
-    """Pairs of a bucket's classes from different components that can be alike, found by its R-tree.
+def load() -> Column:
+    return F.greatest("n_shingles", F.lit(LIGHT))
+
+
+def cut(members: DataFrame, most: int) -> DataFrame:
+    """Add ``part`` to a bucket's classes: runs of similar set size that hold up to ``most`` shingles.
+
+    A part is named by its first class. Where Spark splits a bucket between tasks, a new one begins.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, part, held = None, None, 0
+        for batch in batches:
+            parts = []
+            for bucket, name, own in zip(*(batch.column(n).to_pylist() for n in ("bucket", "set_id", "load"))):
+                held += own
+                if bucket != last or held > most:
+                    last, part, held = bucket, name, own
+                parts.append(part)
+            yield add_column(batch, "part", pa.array(parts, pa.int64()))
+
+    order = ("bucket", "n_shingles", "set_id")
+    rows = members.select("bucket", "set_id", "component", "n_shingles", load().alias("load"))
+    return map_batches(rows.repartitionByRange(*order).sortWithinPartitions(*order), run,
+                       "bucket long, set_id long, component long, n_shingles long, load long, part long")
+
+
+def tiles(members: DataFrame, most: int, folder: str) -> DataFrame:
+    """Classes by the ``tile`` in which they are searched together, from buckets of several components.
+
+    A bucket of up to ``most`` shingles is one tile. A larger one is cut into parts, and each
+    two whose set sizes allow 80% likeness make a tile; there only classes of different ``side``
+    meet. So no task holds a whole large bucket. Bucket loads and parts are stored in ``folder``.
+    """
+    spark = members.sparkSession
+    (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum(load()).alias("load"))
+     .where("low <> high").select("bucket", "load").write.parquet(f"{folder}/loads"))
+    loads = spark.read.parquet(f"{folder}/loads")
+    whole = (members.join(loads.where(F.col("load") <= most), "bucket", "left_semi")
+             .select(F.col("bucket").alias("tile"), F.lit(0).cast("long").alias("side"), "set_id", "component", "n_shingles"))
+    large = loads.where(F.col("load") > most)
+    if large.isEmpty():
+        return whole
+    cut(members.join(large, "bucket", "left_semi"), most).write.parquet(f"{folder}/parts")
+    parts = spark.read.parquet(f"{folder}/parts")
+    spans = parts.groupBy("bucket", "part").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+                                                F.min("component").alias("low"), F.max("component").alias("high"))
+    x, y = spans.alias("x"), spans.alias("y")
+    meet = (x.join(y, "bucket").where("x.part <= y.part and least(x.low, y.low) <> greatest(x.high, y.high)")
+            .where(f"100 * x.most >= {LEAST} * y.least and 100 * y.most >= {LEAST} * x.least")
+            .select("bucket", F.xxhash64("bucket", "x.part", "y.part").alias("tile"),
+                    F.explode(F.array_distinct(F.array("x.part", "y.part"))).alias("part")))
+    return whole.union(parts.join(meet, ["bucket", "part"]).select("tile", "part", "set_id", "component", "n_shingles"))
+
+
+def search_tiles(members: DataFrame, most: int | None) -> DataFrame:
+    """Pairs of a tile's classes from different components that can be alike, found by its R-tree.
 
     ``most`` limits how many come for each class, the likeliest first.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in (rows.slice(a, b - a) for rows, starts in whole_groups(batches) for a, b in zip(starts, starts[1:])):
-            ids, parts, sizes, counts = (bucket.column(n) for n in ("set_id", "component", "n_shingles", "counts"))
-            ids, parts, sizes = ids.to_numpy(), parts.to_numpy(), sizes.to_numpy()
+        for tile in (rows.slice(a, b - a) for rows, starts in whole_groups(batches) for a, b in zip(starts, starts[1:])):
+            sides, ids, parts, sizes = (tile.column(n).to_numpy() for n in ("side", "set_id", "component", "n_shingles"))
+            counts, lone = tile.column("counts"), (sides == sides[0]).all()
             index = CountIndex(sizes, [np.frombuffer(c, np.uint8) for c in counts.to_pylist()])
             common = np.unique(parts, return_counts=True)
             largest = common[0][common[1].argmax()]
             pairs = []
             for i in np.flatnonzero(parts != largest):
                 near = index.near(i)
-                pairs += [(ids[i], ids[j]) for j in near[parts[near] != parts[i]][:most]]
+                pairs += [(ids[i], ids[j]) for j in near[(parts[near] != parts[i]) & (lone | (sides[near] != sides[i]))][:most]]
             found = np.array(pairs, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(found.min(axis=1)), pa.array(found.max(axis=1))], names=["a", "b"])
 
-    return map_batches(members.repartition("bucket").sortWithinPartitions("bucket"), run, "a long, b long").distinct()
+    return map_batches(members.repartition("tile").sortWithinPartitions("tile"), run, "a long, b long").distinct()
 
 
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
@@ -237,7 +294,7 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, folder: str)
     return map_batches(both, compare, "a long, b long")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, tile: int = TILE) -> DataFrame:
     """Return each document's ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, itself included. Two
@@ -247,13 +304,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     First each bucket's classes are compared with one of their own, then each with the
     likeliest of another group. That joins groups of near copies, however large, without
-    listing their pairs. At last all classes still apart are searched for. Set sizes, classes and buckets are stored below
-    ``spark.checkpoint.dir``.
+    listing their pairs. At last all classes still apart are searched for. A bucket of more
+    than ``tile`` shingles is searched in parts, with the same result. Set sizes, classes and
+    buckets are stored below ``spark.checkpoint.dir``.
     """
-    return grouped(docs).select("doc_id", "n_shingles", "component_id")
+    return grouped(docs, tile).select("doc_id", "n_shingles", "component_id")
 
 
-def grouped(docs: DataFrame) -> DataFrame:
+def grouped(docs: DataFrame, tile: int = TILE) -> DataFrame:
     """The rows of ``near_copies`` with their ``row_id`` and ``component``, null without words."""
     spark = docs.sparkSession
     folder = work_dir(spark, "near-copies")
@@ -275,10 +333,9 @@ def grouped(docs: DataFrame) -> DataFrame:
     for most in (1, None):
         joined = connected_components(links).toDF("set_id", "component")
         placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        apart = placed.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b")
-        rest = (placed.join(apart.select("bucket"), "bucket", "left_semi").join(classes.select("set_id", "counts"), "set_id")
-                .select("bucket", "set_id", "component", "n_shingles", "counts"))
-        pairs = stored(search_buckets(rest, most).join(tried, ["a", "b"], "left_anti"), f"pairs-{most}")
+        rest = (tiles(placed, tile, f"{folder}/tiles-{most}").join(classes.select("set_id", "counts"), "set_id")
+                .select("tile", "side", "set_id", "component", "n_shingles", "counts"))
+        pairs = stored(search_tiles(rest, most).join(tried, ["a", "b"], "left_anti"), f"pairs-{most}")
         likely = can_match(pairs, classes).checkpoint()
         links = links.union(stored(verified(likely, classes, docs, f"{folder}/read-{most}"), f"links-{most}"))
         tried = tried.union(pairs)
