@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -14,22 +15,26 @@ from tripflow.llm.bpe import BEYOND_LATIN, Vocabulary, share_vocabulary, vocabul
 
 #: A word's end can depend on this many characters after it.
 LOOKAHEAD = 2
+#: A stored tree: what text it counts, and the characters and tokens of its leaves.
+TREE = pa.struct([("text_hash", pa.int64()), ("lengths", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 
 
 class CountTree:
     """Sums of characters and tokens over the words of a text, as a segment tree.
 
     Node ``i`` sums nodes ``2i`` and ``2i + 1``; the words are the last ``size`` nodes. After
-    an edit a leaf may stand for several words or for none.
+    an edit a leaf may stand for several words or for none. ``leaves`` of an earlier tree of
+    this text save encoding it again.
     """
 
-    def __init__(self, text: str, own: Vocabulary):
+    def __init__(self, text: str, own: Vocabulary, leaves: np.ndarray | None = None):
         self.text, self.own, self.encoded = text, own, 0
-        found = own.split(text)
-        self.size = 1 << max(0, len(found) - 1).bit_length()
+        if leaves is None:
+            found = own.split(text)
+            leaves = np.array([list(map(len, found)), [self.count(w) for w in found]], np.int64)
+        self.size = 1 << max(0, leaves.shape[1] - 1).bit_length()
         self.sums = np.zeros((2, 2 * self.size), np.int64)
-        self.sums[0, self.size: self.size + len(found)] = list(map(len, found))
-        self.sums[1, self.size: self.size + len(found)] = [self.count(w) for w in found]
+        self.sums[:, self.size: self.size + leaves.shape[1]] = leaves
         level = self.size
         while level > 1:
             self.sums[:, level // 2: level] = self.sums[:, level: 2 * level: 2] + self.sums[:, level + 1: 2 * level: 2]
@@ -39,6 +44,12 @@ class CountTree:
     def tokens(self) -> int:
         return int(self.sums[1, 1])
 
+    @property
+    def leaves(self) -> np.ndarray:
+        """Characters and tokens of each leaf that still holds any."""
+        own = self.sums[:, self.size:]
+        return own[:, own[0] > 0]
+
     def count(self, word: str) -> int:
         known = self.own.counts
         found = known[word]
@@ -92,28 +103,56 @@ class CountTree:
                 node //= 2
 
 
-def count_edited(docs: DataFrame, path: str | None = None) -> DataFrame:
+def text_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
+def leaves_of(stored: dict | None, text: str) -> np.ndarray | None:
+    """The leaves in a stored tree, or none if there is no tree or it belongs to another text."""
+    if not stored or stored["text_hash"] != text_hash(text):
+        return None
+    return np.array([stored["lengths"], stored["tokens"]], np.int64)
+
+
+def count_edited(docs: DataFrame, path: str | None = None, tree: str | None = None) -> DataFrame:
     """Token counts of each whole ``text`` before and after its ``edits``.
 
     ``edits`` lists start, end (code points, end exclusive) and ``new`` text; edits don't
     overlap. Returns ``doc_id``, ``n_tokens``, ``n_edits``, ``n_tokens_edited`` and
     ``n_words_encoded``, the words encoded again for the edits. Null texts count as empty,
     a null list of edits as none. Special tokens count as ordinary text.
+
+    ``tree`` names a column that keeps the count trees from one round of edits to the next.
+    It is returned with the edited ``text``: store both, add new ``edits`` and pass them in
+    again, and only the words around those are encoded. A text without a tree, or with that
+    of another text, is encoded whole.
     """
     shared = share_vocabulary(docs.sparkSession, path)
+    names = ["doc_id", "n_tokens", "n_edits", "n_tokens_edited", "n_words_encoded"]
+    known = tree is not None and tree in docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            edits, rows = batch.column("edits"), []
+            edits, rows, texts, kept = batch.column("edits"), [], [], []
+            stored = batch.column(tree) if known else None
             for i, text in enumerate(batch.column("text").to_pylist()):
-                tree = CountTree(text or "", vocabulary(shared))
-                own, before = edits[i].as_py() or [], tree.tokens
+                own, text = edits[i].as_py() or [], text or ""
+                counts = CountTree(text, vocabulary(shared), leaves_of(stored[i].as_py(), text) if known else None)
+                before = counts.tokens
                 for edit in sorted(own, key=lambda e: (e["start"], e["end"]), reverse=True):
-                    tree.replace(edit["start"], edit["end"], edit["new"])
-                rows.append((before, len(own), tree.tokens, tree.encoded))
-            counts = np.array(rows, np.int64).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, counts.T)],
-                                             names=["doc_id", "n_tokens", "n_edits", "n_tokens_edited", "n_words_encoded"])
-
-    longs = [T.StructField(n, T.LongType()) for n in ("n_tokens", "n_edits", "n_tokens_edited", "n_words_encoded")]
-    return map_batches(docs.select("doc_id", "text", "edits"), run, T.StructType([docs.schema["doc_id"], *longs]))
+                    counts.replace(edit["start"], edit["end"], edit["new"])
+                rows.append((before, len(own), counts.tokens, counts.encoded))
+                if tree:
+                    lengths, tokens = counts.leaves.tolist()
+                    texts.append(counts.text)
+                    kept.append({"text_hash": text_hash(counts.text),
+                                 "lengths": lengths, "tokens": tokens})
+            columns = [batch.column("doc_id"), *map(pa.array, np.array(rows, np.int64).reshape(-1, 4).T)]
+            if tree:
+                columns += [pa.array(texts, pa.string()), pa.array(kept, TREE)]
+            yield pa.RecordBatch.from_arrays(columns, names=names + (["text", tree] if tree else []))
+
+    fields = [docs.schema["doc_id"], *(T.StructField(n, T.LongType()) for n in names[1:])]
+    if tree:
+        fields += [T.StructField("text", T.StringType()), T.StructField(tree, T.DataType.fromDDL("struct<text_hash:bigint,lengths:array<int>,tokens:array<int>>"))]
+    return map_batches(docs.select("doc_id", "text", "edits", *([tree] if known else [])), run, T.StructType(fields))
