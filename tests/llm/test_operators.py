@@ -122,6 +122,22 @@ def test_nearest_vectors_equal_brute_force_on_a_small_table(spark):
         assert found.sort_values("rank")["vec_id"].tolist() == best.tolist()
 
 
+def test_nearest_vectors_are_found_in_every_part_of_the_table(spark, monkeypatch):
+    """Each query takes its best from parts of bounded size; equal vectors count with all their ids."""
+    monkeypatch.setattr(neighbours, "PART", 100)
+    vectors = np.random.default_rng(6).normal(size=(1000, 8))
+    vectors[700:703] = vectors[50]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(rows, F.col("vec_id") % 50 == 0).toPandas().sort_values(["query_id", "rank"])
+    unit, right = vectors / np.linalg.norm(vectors, axis=1)[:, None], 0
+    for query, found in got.groupby("query_id"):
+        score = (unit @ unit[query]).round(12)
+        score[query] = -9
+        right += len(set(found["vec_id"]) & set(np.lexsort((np.arange(1000), -score))[:5]))
+    assert len(got) == 100 and right >= 95
+    assert {700, 701, 702} <= set(got[got["query_id"] == 50]["vec_id"]) and 50 in set(got[got["query_id"] == 700]["vec_id"])
+
+
 def test_neighbour_graph_is_right_after_a_poor_start(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(neighbours, "BLOCK", 64)
     vectors = np.random.default_rng(9).normal(size=(4000, 16))
