@@ -268,6 +268,18 @@ def test_classifier_finds_held_out_toxic_texts(spark):
     assert right.mean() > 0.97
 
 
+def test_classifier_learns_from_texts_outside_its_first_sample(spark):
+    """With two texts to begin with, only the other labelled ones can teach it the words."""
+    rng = random.Random(5)
+    words, rude = ["w%d" % i for i in range(200)], ["badword", "rudeness"]  # made-up stand-ins for insults
+    labels = [int(rng.random() < 0.3) for _ in range(1500)]
+    docs = documents(spark, [" ".join(rng.choices(words, k=30) + rng.choices(rude, k=2 * x)) for x in labels])
+    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    scored = toxicity.score(docs, toxicity.train(docs, marks, 2)).where(toxicity.held_out(F.col("doc_id"))).toPandas()
+    right = (scored["toxicity"] >= toxicity.CUT).astype(int) == [labels[i] for i in scored["doc_id"]]
+    assert right.mean() > 0.95
+
+
 @pytest.mark.parametrize("texts", [[], TEXTS, TEXTS[:5] * 2])
 def test_odd_tables_come_through_whole(spark, texts):
     clashing = documents(spark, texts).withColumns({n: F.lit("x") for n in (
