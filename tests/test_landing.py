@@ -32,6 +32,15 @@ def test_request_periods(spark):
     assert got[7] == ("2026", "02", True)
 
 
+def test_many_tasks_land_the_rows_of_one_month(spark, scratch):
+    spark.range(0, 4000, 1, 4).selectExpr("id", "'2026' as year", "'01' as month").write.parquet(f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw").repartition(4)
+    periods = spark.createDataFrame([(1, "2026", "01")], "request_id bigint, req_year string, req_month string")
+    status = landing.land_bronze(spark, periods, {"yellow": raw}, f"{scratch}/bronze").first()
+    files = [f for f in os.listdir(f"{scratch}/bronze/year=2026/month=01/source=yellow") if f.endswith(".parquet")]
+    assert status["landed_rows"] == 4000 and len(files) == 4
+
+
 def test_land_bronze_success_and_not_found(spark, sf001, scratch):
     yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
     green = spark.read.parquet(f"{sf001}/green_trips.parquet")

@@ -71,7 +71,8 @@ def land_bronze(spark: SparkSession, periods: DataFrame, sources: dict[str, Data
     aggregate over the same rows counts them. Returns request_id, source,
     req_year, req_month, status ('success' or 'not_found') and landed_rows.
     """
-    wanted = periods.select(F.col("req_year").alias("year"), F.col("req_month").alias("month")).distinct()
+    # a few months, sent to every task: joined by a shuffle, all rows of a month would meet in one
+    wanted = F.broadcast(periods.select(F.col("req_year").alias("year"), F.col("req_month").alias("month")).distinct())
     landed = None
     for source, raw in sources.items():
         rows = raw.join(wanted, ["year", "month"], "left_semi").select(*raw.columns, F.lit(source).alias("source"))
