@@ -280,6 +280,20 @@ def test_classifier_learns_from_texts_outside_its_first_sample(spark):
     assert right.mean() > 0.95
 
 
+def test_labelled_texts_move_once_to_teach_the_classifier(spark, monkeypatch):
+    rng, plans, send = random.Random(4), [], toxicity.map_batches
+    docs = documents(spark, [" ".join(rng.choices(["one", "two", "three"], k=9)) for _ in range(90)])
+    marks = spark.createDataFrame([(i, i % 2) for i in range(90)], "doc_id long, toxic int")
+
+    def seen(frame, *rest):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return send(frame, *rest)
+
+    monkeypatch.setattr(toxicity, "map_batches", seen)
+    toxicity.train(docs, marks)
+    assert ["SortMergeJoin" in p for p in plans] == [True, False] and "Exchange" not in plans[1]
+
+
 @pytest.mark.parametrize("texts", [[], TEXTS, TEXTS[:5] * 2])
 def test_odd_tables_come_through_whole(spark, texts):
     clashing = documents(spark, texts).withColumns({n: F.lit("x") for n in (
