@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tripflow.llm import near_copies
+from tripflow.llm import near_copies, shingles
 from tripflow.llm.arrow import whole_groups
 
 
@@ -77,3 +77,23 @@ def test_groups_stay_whole_over_batches():
         groups = [rows.slice(a, b - a).column("key").to_pylist() for rows, starts in whole_groups(iter(batches)) for a, b in zip(starts, starts[1:])]
         assert groups == [[1] * 5, [2], [3] * 4, [4]]
     assert not list(whole_groups(iter([]))) and not list(whole_groups(iter([batches[0].slice(0, 0)])))
+
+
+def test_marks_find_the_same_pairs_at_once_as_one_by_one():
+    rng = np.random.default_rng(3)
+    whole = rng.integers(0, 1 << 63, 700, np.uint64) * np.uint64(2)
+    sets = [np.sort(rng.choice(whole[:n], int(n * rng.uniform(0.8, 1)), replace=False)) for n in rng.choice([1, 9, 60, 130, 500, 530, 700], 80)]
+    sizes, held = np.array(list(map(len, sets))), list(map(shingles.marks, sets))
+    wanted = {(i, j) for i in range(80) for j in range(i + 1, 80)
+              if 80 * sizes[i] <= 100 * sizes[j] and 80 * sizes[j] <= 100 * sizes[i]
+              and shingles.most_common(held[i].tobytes(), sizes[i], held[j].tobytes(), sizes[j]) >= shingles.needed(sizes[i], sizes[j])}
+    got = list(zip(*shingles.matching(sizes, held)))
+    assert len(got) == len(set(got)) and 80 < len(wanted) < 3000 and set(got) == wanted
+
+
+def test_pairs_of_a_bucket_do_not_grow_with_the_square_of_its_classes(spark):
+    own = shingles.marks(np.arange(1, 301, dtype=np.uint64) << np.uint64(54))
+    members = [(1, i, 300) for i in range(20)] + [(2, i, 300) for i in range(20, 320)]
+    classes = spark.createDataFrame([(i, bytearray(own.tobytes())) for i in range(320)], "set_id long, marks binary")
+    got = near_copies.compare_buckets(spark.createDataFrame(members, "bucket long, set_id long, n_shingles long"), classes).collect()
+    assert {(r["a"], r["b"]) for r in got} == {(i, j) for j in range(20) for i in range(j)} | {(2, None)}
