@@ -97,3 +97,16 @@ def test_pairs_of_a_bucket_do_not_grow_with_the_square_of_its_classes(spark):
     classes = spark.createDataFrame([(i, bytearray(own.tobytes())) for i in range(320)], "set_id long, marks binary")
     got = near_copies.compare_buckets(spark.createDataFrame(members, "bucket long, set_id long, n_shingles long"), classes).collect()
     assert {(r["a"], r["b"]) for r in got} == {(i, j) for j in range(20) for i in range(j)} | {(2, None)}
+
+
+def test_short_marks_tell_sets_apart_that_are_not_quite_alike():
+    rng = np.random.default_rng(4)
+    for n in (300, 400, 500, 1000):
+        whole = np.unique(rng.integers(0, 1 << 63, 2 * n, np.uint64) * np.uint64(2))
+        first, own = np.sort(rng.permutation(whole)[:n]), shingles.marks
+        for changed, alike in ((n // 10, True), (n // 4, False), (n, False)):
+            other = np.sort(np.concatenate([rng.permutation(first)[changed:], np.setdiff1d(whole, first)[:changed]]))
+            held = [own(first), own(other)]
+            assert max(map(len, held)) <= n / 4
+            common = shingles.most_common(held[0].tobytes(), n, held[1].tobytes(), len(other))
+            assert common >= len(np.intersect1d(first, other)) and (common >= shingles.needed(n, len(other))) == alike
