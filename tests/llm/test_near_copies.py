@@ -110,3 +110,17 @@ def test_short_marks_tell_sets_apart_that_are_not_quite_alike():
             assert max(map(len, held)) <= n / 4
             common = shingles.most_common(held[0].tobytes(), n, held[1].tobytes(), len(other))
             assert common >= len(np.intersect1d(first, other)) and (common >= shingles.needed(n, len(other))) == alike
+
+
+def test_texts_stay_where_they_are_if_few_are_dropped(spark):
+    rows = [(i, f"text {i}") for i in range(3000)] + [(3000, text(1)), (3001, text(1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "6k")
+    try:
+        kept = near_copies.one_of_each(docs)
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(3001))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
